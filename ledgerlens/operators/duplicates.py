@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from ledgerlens.session import checkpoint_dir, ship_package
 from ledgerlens.functions.similarity import fuzzy_parts_udf, fuzzy_similarity, strict_similarity
 
 WINDOW_DAYS = 5
@@ -99,6 +100,7 @@ def score_pairs_fuzzy(pairs: DataFrame, keys: DataFrame, scope: list[str]) -> Da
     Equal keys score 1 without leaving the JVM. Distinct unequal key pairs are
     scored once each by the LCS pandas UDF and joined back.
     """
+    ship_package(pairs.sparkSession)
     withkeys = _attach_keys(pairs, keys, scope)
     distinct = (withkeys.filter(F.col("x") != F.col("y")).select("x", "y").distinct()
                 .withColumn("parts", fuzzy_parts_udf(F.col("x"), F.col("y")))
@@ -178,7 +180,6 @@ def _walk_segment(edges: pd.DataFrame, incoming: pd.DataFrame) -> pd.DataFrame:
 
 
 def _checkpointed(df: DataFrame) -> DataFrame:
-    from ledgerlens.session import checkpoint_dir
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
@@ -194,6 +195,7 @@ def greedy_groups(edges: DataFrame, rows: DataFrame, scope: list[str], *,
     if segment_days < window_days:
         raise ValueError("segment_days must be at least window_days")
     seg_us = segment_days * MICROS_PER_DAY
+    ship_package(edges.sparkSession)
     order = rows.select(*scope, "id", epoch_micros(F.col("date")).alias("us"))
     e = (edges.select(*scope, "left_id", "right_id")
          .join(order.withColumnRenamed("id", "left_id").withColumnRenamed("us", "l_us"), [*scope, "left_id"])

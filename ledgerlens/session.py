@@ -28,6 +28,15 @@ def build_session(master: str | None = None, app_name: str = "ledgerlens",
     return builder.getOrCreate()
 
 
+_fallback_checkpoint_dir: str | None = None
+
+
+def set_fallback_checkpoint_dir(path: str) -> None:
+    """Folder to use only when a session names no ``spark.checkpoint.dir`` (local runs and tests)."""
+    global _fallback_checkpoint_dir
+    _fallback_checkpoint_dir = path
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and scratch tables.
 
@@ -38,6 +47,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and _fallback_checkpoint_dir:
+        path = _fallback_checkpoint_dir
+        spark.conf.set("spark.checkpoint.dir", path)
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
     spark.sparkContext.setCheckpointDir(path)
@@ -47,3 +59,36 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's outputs, under the shared checkpoint folder."""
     return f"{checkpoint_dir(spark)}/ledgerlens/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ledgerlens importable by Python workers that run its UDFs.
+
+    The package is zipped once per application into the shared checkpoint
+    folder and added with ``addPyFile``, so executors fetch the same code the
+    driver runs.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _shipped:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = f"{checkpoint_dir(spark)}/ledgerlens-code-{uuid.uuid4().hex[:8]}.zip"
+    local = target[len("file:"):] if target.startswith("file:") else target
+    if "://" in local:
+        raise RuntimeError("ship_package writes to a local path; install ledgerlens on executors instead")
+    os.makedirs(os.path.dirname(local), exist_ok=True)
+    with zipfile.ZipFile(local, "w") as zf:
+        for root, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(local)
+    _shipped.add(app)

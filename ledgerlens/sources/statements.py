@@ -22,6 +22,7 @@ from pyspark.sql.window import Window
 from ledgerlens.functions.parse import parse_date, prefix_amount, strict_amount
 from ledgerlens.functions.similarity import ratio_udf
 from ledgerlens.functions.text import clean_description
+from ledgerlens.session import ship_package
 
 # Header aliases per ledger field, in matching order.
 FIELD_ALIASES = (
@@ -64,6 +65,7 @@ def map_columns(sheets: DataFrame) -> DataFrame:
     above 70; ties go to the earlier alias, then the earlier column.
     """
     spark = sheets.sparkSession
+    ship_package(spark)
     cols = (transaction_sheets(sheets)
             .select("file_path", "sheet_idx", F.posexplode("headers").alias("pos", "raw"))
             .select("file_path", "sheet_idx", "pos", _normalized_header(F.col("raw")).alias("header")))
