@@ -11,15 +11,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted date layouts, in the order they are tried: (format text, regex,
-# positions of year, month, day, hour, minute, second among the groups).
+# Accepted date layouts, in the order they are tried. Each is recognised by
+# the text's shape (digits written as 9): (format text, shapes, positions of
+# year, month and day among the numeric parts, whether a time follows).
+_MD = ("9", "99")
 DATE_FORMATS = (
-    ("yyyy-MM-dd", r"^(\d{4})-(\d{2})-(\d{2})$", (1, 2, 3, None, None, None)),
-    ("yyyy-MM-dd HH:mm:ss", r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$", (1, 2, 3, 4, 5, 6)),
-    ("yyyy-MM-dd'T'HH:mm:ss", r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})$", (1, 2, 3, 4, 5, 6)),
-    ("M/d/yyyy", r"^(\d{1,2})/(\d{1,2})/(\d{4})$", (3, 1, 2, None, None, None)),
-    ("M-d-yyyy", r"^(\d{1,2})-(\d{1,2})-(\d{4})$", (3, 1, 2, None, None, None)),
-    ("d/M/yyyy", r"^(\d{1,2})/(\d{1,2})/(\d{4})$", (3, 2, 1, None, None, None)),
+    ("yyyy-MM-dd", ("9999-99-99",), (1, 2, 3), False),
+    ("yyyy-MM-dd HH:mm:ss", ("9999-99-99 99:99:99",), (1, 2, 3), True),
+    ("yyyy-MM-dd'T'HH:mm:ss", ("9999-99-99T99:99:99",), (1, 2, 3), True),
+    ("M/d/yyyy", tuple(f"{m}/{d}/9999" for m in _MD for d in _MD), (3, 1, 2), False),
+    ("M-d-yyyy", tuple(f"{m}-{d}-9999" for m in _MD for d in _MD), (3, 1, 2), False),
+    ("d/M/yyyy", tuple(f"{d}/{m}/9999" for d in _MD for m in _MD), (3, 2, 1), False),
 )
 
 STRICT_NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
@@ -27,23 +29,29 @@ NUMBER_PREFIX = r"^(?U)\s*([+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?)"
 AMOUNT_TYPE = "decimal(18,4)"
 
 
-def _attempt(text: Column, pattern: str, groups: tuple) -> Column:
-    def part(idx):
-        if idx is None:
-            return F.lit(0)
-        return F.regexp_extract(text, pattern, idx).cast("int")
-    y, mo, d, h, mi, s = (part(i) for i in groups)
-    built = F.try_make_timestamp_ntz(y, mo, d, h, mi, s)
-    hms_ok = F.lit(True)
-    if groups[3] is not None:
-        hms_ok = (h <= 23) & (mi <= 59) & (s <= 59)
-    return F.when(text.rlike(pattern) & hms_ok, built)
-
-
 def parse_date(cell: Column) -> Column:
-    """struct(parsed timestamp_ntz, fmt string) of a trimmed date text."""
+    """struct(parsed timestamp_ntz, fmt string) of a trimmed date text.
+
+    The text's shape (``translate`` of digits to 9) picks the candidate
+    layouts; one split yields the numbers; ``try_make_timestamp_ntz`` rejects
+    impossible dates such as 2024-02-30. No time zone is involved.
+    """
     text = F.trim(cell)
-    attempts = [(fmt, _attempt(text, pattern, groups)) for fmt, pattern, groups in DATE_FORMATS]
+    shape = F.translate(text, "0123456789", "9999999999")
+    parts = F.split(text, "[-/ T:]")
+
+    def part(i):
+        return F.element_at(parts, i).cast("int")
+
+    attempts = []
+    for fmt, shapes, (yi, mi, di), timed in DATE_FORMATS:
+        if timed:
+            h, mi_, s = part(4), part(5), part(6)
+            built = F.when((h <= 23) & (mi_ <= 59) & (s <= 59),
+                           F.try_make_timestamp_ntz(part(yi), part(mi), part(di), h, mi_, s))
+        else:
+            built = F.try_make_timestamp_ntz(part(yi), part(mi), part(di), F.lit(0), F.lit(0), F.lit(0))
+        attempts.append((fmt, F.when(shape.isin(*shapes), built)))
     parsed = F.coalesce(*[a for _, a in attempts])
     fmt = F.coalesce(*[F.when(a.isNotNull(), F.lit(f)) for f, a in attempts])
     return F.struct(parsed.alias("parsed"), fmt.alias("fmt"))

@@ -127,11 +127,6 @@ def fuzzy_parts_udf(left: pd.Series, right: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["token_sort", "partial", "plain"], dtype="int32")
 
 
-@F.pandas_udf(T.IntegerType())
-def ratio_udf(left: pd.Series, right: pd.Series) -> pd.Series:
-    return pd.Series([ratio(x or "", y or "") for x, y in zip(left, right)], dtype="int32")
-
-
 def fuzzy_similarity(parts: Column) -> Column:
     """(0.4 * token_sort + 0.4 * partial + 0.2 * ratio) / 100, in doubles."""
     return (F.lit(0.4) * parts["token_sort"].cast("double") + F.lit(0.4) * parts["partial"].cast("double")
@@ -155,3 +150,34 @@ def strict_similarity(x: Column, y: Column) -> Column:
     edit = F.lit(1.0) - F.levenshtein(x, y).cast("double") / longest.cast("double")
     score = (F.lit(0.5) * (x == y).cast("double") + F.lit(0.3) * jaccard + F.lit(0.2) * edit)
     return F.when(longest == 0, F.lit(1.0)).otherwise(score)
+
+
+def lcs_length_expr(a: Column, b: Column) -> Column:
+    """LCS length of two short texts as a JVM-side expression (dynamic programming by rows).
+
+    Meant for short texts such as column headers: cost is len(a) * len(b).
+    """
+    la, lb = F.length(a), F.length(b)
+
+    def row(prev, ca):
+        return F.aggregate(
+            F.sequence(F.lit(1), lb), F.array(F.lit(0)),
+            lambda cur, j: F.concat(cur, F.array(
+                F.when(ca == F.substring(b, j, 1), F.element_at(prev, j) + 1)
+                .otherwise(F.greatest(F.element_at(cur, j), F.element_at(prev, j + 1))))))
+
+    table = F.aggregate(F.split(a, ""), F.array_repeat(F.lit(0), lb + 1), row)
+    return F.when((la == 0) | (lb == 0), F.lit(0)).otherwise(F.element_at(table, lb + 1))
+
+
+def ratio_expr(a: Column, b: Column) -> Column:
+    """ratio() as a JVM-side expression, with exact round-half-even."""
+    total = F.length(a) + F.length(b)
+    num = F.lit(200) * lcs_length_expr(a, b)
+    q = ((num - F.pmod(num, total)) / total).cast("int")
+    r = num - q * total
+    rounded = q + F.when((F.lit(2) * r > total) | ((F.lit(2) * r == total) & (F.pmod(q, F.lit(2)) == 1)),
+                         F.lit(1)).otherwise(F.lit(0))
+    return (F.when(a == b, F.lit(100))
+            .when((F.length(a) == 0) | (F.length(b) == 0), F.lit(0))
+            .otherwise(rounded)).cast("int")

@@ -25,6 +25,7 @@ lineage grows across passes and no scope is ever collected into one task.
 
 from __future__ import annotations
 
+import uuid
 from decimal import Decimal
 
 import pandas as pd
@@ -85,7 +86,8 @@ def candidate_pairs(rows: DataFrame, scope: list[str], *, window_days: int = WIN
              .filter(before & (gap_us <= F.lit(window_days * MICROS_PER_DAY)) & (diff <= F.lit(tolerance))))
     return pairs.select(*scope, "left_id", "right_id",
                         F.timestamp_diff("SECOND", F.col("l_date"), F.col("r_date")).alias("gap_seconds"),
-                        diff.cast("decimal(18,4)").alias("amount_diff"))
+                        diff.cast("decimal(18,4)").alias("amount_diff"),
+                        epoch_micros(F.col("l_date")).alias("l_us"), epoch_micros(F.col("r_date")).alias("r_us"))
 
 
 def _attach_keys(pairs: DataFrame, keys: DataFrame, scope: list[str]) -> DataFrame:
@@ -108,7 +110,7 @@ def score_pairs_fuzzy(pairs: DataFrame, keys: DataFrame, scope: list[str]) -> Da
     scored = withkeys.join(distinct, ["x", "y"], "left")
     sim = F.when(F.col("x") == F.col("y"), F.lit(1.0)).otherwise(F.col("sim"))
     return scored.select(*scope, "left_id", "right_id", sim.alias("similarity"),
-                         "gap_seconds", "amount_diff")
+                         "gap_seconds", "amount_diff", "l_us", "r_us")
 
 
 def score_pairs_strict(pairs: DataFrame, keys: DataFrame, scope: list[str]) -> DataFrame:
@@ -145,19 +147,14 @@ _WALK_SCHEMA = T.StructType([
 ])
 
 
-def _walk_segment(edges: pd.DataFrame, incoming: pd.DataFrame) -> pd.DataFrame:
-    """Walk one segment's edges in ledger order, given rows claimed from before."""
-    if edges.empty:
-        return pd.DataFrame(columns=[f.name for f in _WALK_SCHEMA.fields])
-    seg = int(edges["seg"].iloc[0])
-    claimed = set(incoming["node"].tolist()) if not incoming.empty else set()
-    e = edges.sort_values(["l_us", "left_id", "r_us", "right_id"], kind="mergesort")
-    out_node, out_seg, out_kind, out_by_us, out_by_id = [], [], [], [], []
-    l_us = e["l_us"].to_numpy()
-    l_id = e["left_id"].to_numpy()
-    r_id = e["right_id"].to_numpy()
-    r_seg = e["r_seg"].to_numpy()
-    n = len(e)
+def _walk_segment(seg: int, edges: pd.DataFrame, claimed: set) -> dict:
+    """Walk one segment's edges in ledger order, given the rows claimed from before."""
+    out = {"seg": [], "node": [], "node_seg": [], "kind": [], "by_us": [], "by_id": []}
+    l_us = edges["l_us"].to_numpy()
+    l_id = edges["left_id"].to_numpy()
+    r_id = edges["right_id"].to_numpy()
+    r_seg = edges["r_seg"].to_numpy()
+    n = len(edges)
     i = 0
     while i < n:
         j = i
@@ -165,23 +162,72 @@ def _walk_segment(edges: pd.DataFrame, incoming: pd.DataFrame) -> pd.DataFrame:
             j += 1
         u = int(l_id[i])
         if u not in claimed:
-            out_node.append(u); out_seg.append(seg); out_kind.append("anchor")
-            out_by_us.append(int(l_us[i])); out_by_id.append(u)
+            anchor_us = int(l_us[i])
+            out["seg"].append(seg); out["node"].append(u); out["node_seg"].append(seg)
+            out["kind"].append("anchor"); out["by_us"].append(anchor_us); out["by_id"].append(u)
             for k in range(i, j):
                 v = int(r_id[k])
                 claimed.add(v)
-                out_node.append(v); out_seg.append(int(r_seg[k])); out_kind.append("claim")
-                out_by_us.append(int(l_us[i])); out_by_id.append(u)
+                out["seg"].append(seg); out["node"].append(v); out["node_seg"].append(int(r_seg[k]))
+                out["kind"].append("claim"); out["by_us"].append(anchor_us); out["by_id"].append(u)
         i = j
-    return pd.DataFrame({"seg": seg, "node": pd.Series(out_node, dtype="int64"),
-                         "node_seg": pd.Series(out_seg, dtype="int64"), "kind": out_kind,
-                         "by_us": pd.Series(out_by_us, dtype="int64"),
-                         "by_id": pd.Series(out_by_id, dtype="int64")})
+    return out
+
+
+def _walk_partitions(scope: list[str]):
+    """mapInPandas body: rows arrive clustered and sorted by (scope, seg).
+
+    Segments are buffered one at a time as the Arrow batches stream past, so a
+    task holds a single segment in memory, never its whole partition.
+    """
+    cols = [*scope, "seg", "node", "node_seg", "kind", "by_us", "by_id"]
+    keys = [*scope, "seg"]
+
+    def walk(group: pd.DataFrame):
+        key = tuple(group.iloc[0][k] for k in keys)
+        claimed = set(group.loc[group["is_claim"], "right_id"].tolist())
+        edges = group[~group["is_claim"]].sort_values(["l_us", "left_id", "r_us", "right_id"], kind="mergesort")
+        out = _walk_segment(int(key[-1]), edges, claimed)
+        if not out["node"]:
+            return None
+        frame = pd.DataFrame(out)
+        for i, c in enumerate(scope):
+            frame.insert(i, c, key[i])
+        return frame[cols]
+
+    def run(batches):
+        pending = None
+        for batch in batches:
+            if batch.empty:
+                continue
+            if pending is not None:
+                batch = pd.concat([pending, batch], ignore_index=True)
+            marker = batch[keys].astype(str).agg("\x1f".join, axis=1)
+            last = marker.iloc[-1]
+            done = batch[marker != last]
+            pending = batch[marker == last].reset_index(drop=True)
+            if not done.empty:
+                done_marker = marker[marker != last]
+                for _, group in done.groupby(done_marker, sort=False):
+                    frame = walk(group.reset_index(drop=True))
+                    if frame is not None:
+                        yield frame
+        if pending is not None and not pending.empty:
+            frame = walk(pending)
+            if frame is not None:
+                yield frame
+    return run
 
 
 def _checkpointed(df: DataFrame) -> DataFrame:
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()`` does, survives the loss of any
+    executor, and keeps the data columnar.
+    """
+    path = f"{checkpoint_dir(df.sparkSession)}/ledgerlens/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def greedy_groups(edges: DataFrame, rows: DataFrame, scope: list[str], *,
@@ -190,36 +236,41 @@ def greedy_groups(edges: DataFrame, rows: DataFrame, scope: list[str], *,
     """(scope..., id, duplicate_group, role) for every row in a greedy group.
 
     ``edges`` holds (scope..., left_id, right_id) match edges with left before
-    right in ledger order (date, id); ``rows`` gives each id its ``date``.
+    right in ledger order (date, id), and the epoch microseconds of both dates
+    (``l_us``, ``r_us``) when known; otherwise ``rows`` gives each id its ``date``.
     """
     if segment_days < window_days:
         raise ValueError("segment_days must be at least window_days")
     seg_us = segment_days * MICROS_PER_DAY
     ship_package(edges.sparkSession)
-    order = rows.select(*scope, "id", epoch_micros(F.col("date")).alias("us"))
-    e = (edges.select(*scope, "left_id", "right_id")
-         .join(order.withColumnRenamed("id", "left_id").withColumnRenamed("us", "l_us"), [*scope, "left_id"])
-         .join(order.withColumnRenamed("id", "right_id").withColumnRenamed("us", "r_us"), [*scope, "right_id"])
+    if "l_us" in edges.columns and "r_us" in edges.columns:
+        e = edges.select(*scope, "left_id", "right_id", "l_us", "r_us")
+    else:
+        order = rows.select(*scope, "id", epoch_micros(F.col("date")).alias("us"))
+        e = (edges.select(*scope, "left_id", "right_id")
+             .join(order.withColumnRenamed("id", "left_id").withColumnRenamed("us", "l_us"), [*scope, "left_id"])
+             .join(order.withColumnRenamed("id", "right_id").withColumnRenamed("us", "r_us"), [*scope, "right_id"]))
+    e = (e
          .withColumn("seg", F.expr(f"l_us div {seg_us}").cast("bigint"))
          .withColumn("r_seg", F.expr(f"r_us div {seg_us}").cast("bigint")))
     e = _checkpointed(e)
     schema = T.StructType([*[e.schema[c] for c in scope], *_WALK_SCHEMA.fields])
-    key = [*scope, "seg"]
-    names = [f.name for f in _WALK_SCHEMA.fields]
-
-    def walk(k, edges_pdf, incoming_pdf):
-        out = _walk_segment(edges_pdf, incoming_pdf)
-        for i, c in enumerate(scope):
-            out.insert(i, c, k[i])
-        return out[[*scope, *names]]
-
     spark = edges.sparkSession
     incoming = spark.createDataFrame([], T.StructType([*[e.schema[c] for c in scope],
                                                        T.StructField("seg", T.LongType()),
                                                        T.StructField("node", T.LongType())]))
+    edge_rows = e.select(*scope, "seg", "left_id", "right_id", "l_us", "r_us", "r_seg", F.lit(False).alias("is_claim"))
     result = None
     for _ in range(max_passes):
-        result = _checkpointed(e.groupBy(*key).cogroup(incoming.groupBy(*key)).applyInPandas(walk, schema))
+        claims_in = incoming.select(*scope, "seg", F.lit(None).cast("bigint").alias("left_id"),
+                                    F.col("node").alias("right_id"), F.lit(None).cast("bigint").alias("l_us"),
+                                    F.lit(None).cast("bigint").alias("r_us"), F.lit(None).cast("bigint").alias("r_seg"),
+                                    F.lit(True).alias("is_claim"))
+        # Each segment lands whole in one partition, sorted, and is walked there.
+        work = (edge_rows.unionByName(claims_in)
+                .repartition(*scope, "seg")
+                .sortWithinPartitions(*scope, "seg"))
+        result = _checkpointed(work.mapInPandas(_walk_partitions(scope), schema))
         nxt = _checkpointed(result.filter((F.col("kind") == "claim") & (F.col("node_seg") > F.col("seg")))
                             .select(*scope, F.col("node_seg").alias("seg"), "node").distinct())
         changed = nxt.exceptAll(incoming).limit(1).count() + incoming.exceptAll(nxt).limit(1).count()

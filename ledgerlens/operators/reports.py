@@ -116,10 +116,9 @@ def weekday_hour_counts(ledger: DataFrame, scope=FILE) -> DataFrame:
     """Row counts for every weekday and hour, zero-filled."""
     counts = ledger.groupBy(*scope, F.date_format("date", "EEEE").alias("weekday"),
                             F.hour("date").alias("hour")).agg(F.count(F.lit(1)).alias("n"))
-    spark = ledger.sparkSession
-    cells = spark.createDataFrame([(d, h) for d in WEEKDAYS for h in range(24)], "weekday string, hour int")
-    keys = ledger.select(*scope).distinct() if scope else spark.range(1).select()
-    grid = keys.crossJoin(F.broadcast(cells))
+    keys = ledger.select(*scope).distinct() if scope else ledger.sparkSession.range(1).select()
+    grid = keys.select(*scope, F.explode(F.array(*[F.lit(d) for d in WEEKDAYS])).alias("weekday")) \
+        .select(*scope, "weekday", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
     return (grid.join(counts, [*scope, "weekday", "hour"], "left")
             .select(*scope, "weekday", F.col("hour").cast("int"), F.coalesce("n", F.lit(0)).cast("bigint").alias("n")))
 

@@ -126,7 +126,7 @@ def _match_rows(spark, base_dir):
 
 def candidate_pairs(spark, base_dir):
     pairs, _ = lp.pair_tables(_match_rows(spark, base_dir))
-    return pairs
+    return pairs.select("source_file", "left_id", "right_id", "gap_seconds", "amount_diff")
 
 
 def score_pairs_fuzzy(spark, base_dir):
@@ -142,7 +142,7 @@ def score_pairs_strict(spark, base_dir):
 
 def score_pairs_weighted(spark, base_dir):
     _, scored = lp.pair_tables(_match_rows(spark, base_dir))
-    return dup.score_pairs_weighted(scored, lp.FILE_SCOPE)
+    return dup.score_pairs_weighted(scored, lp.FILE_SCOPE).select("source_file", "left_id", "right_id", "score")
 
 
 def match_pairs(spark, base_dir):

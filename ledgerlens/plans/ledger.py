@@ -61,7 +61,7 @@ def pair_tables(rows: DataFrame, scope=FILE_SCOPE, params: DuplicateParams = Dup
 def duplicate_groups(rows: DataFrame, scope=FILE_SCOPE, params: DuplicateParams = DuplicateParams()) -> DataFrame:
     """(scope..., id, duplicate_group, role) of every row in a greedy group."""
     _, scored = pair_tables(rows, scope, params)
-    edges = checkpointed(dup.match_pairs(scored, params.threshold))
+    edges = dup.match_pairs(scored, params.threshold)
     return dup.greedy_groups(edges, rows, scope, segment_days=params.segment_days,
                              window_days=params.window_days)
 

@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ledgerlens.functions.parse import parse_date, prefix_amount, strict_amount
-from ledgerlens.functions.similarity import ratio_udf
+from ledgerlens.functions.similarity import ratio_expr
 from ledgerlens.functions.text import clean_description
-from ledgerlens.session import ship_package
 
 # Header aliases per ledger field, in matching order.
 FIELD_ALIASES = (
@@ -48,9 +47,8 @@ def is_lookup_sheet(sheet_name: Column, match: str = "suffix") -> Column:
 
 
 def transaction_sheets(sheets: DataFrame) -> DataFrame:
-    """Distinct sheets that hold transactions."""
-    return (sheets.dropDuplicates(["file_path", "sheet_idx"])
-            .filter(~is_lookup_sheet(F.col("sheet_name"))))
+    """Sheets that hold transactions; (file_path, sheet_idx) identifies a sheet."""
+    return sheets.filter(~is_lookup_sheet(F.col("sheet_name")))
 
 
 def _normalized_header(h: Column) -> Column:
@@ -64,18 +62,15 @@ def map_columns(sheets: DataFrame) -> DataFrame:
     half to even. A field takes the column with the strictly highest ratio
     above 70; ties go to the earlier alias, then the earlier column.
     """
-    spark = sheets.sparkSession
-    ship_package(spark)
     cols = (transaction_sheets(sheets)
             .select("file_path", "sheet_idx", F.posexplode("headers").alias("pos", "raw"))
             .select("file_path", "sheet_idx", "pos", _normalized_header(F.col("raw")).alias("header")))
-    aliases = spark.createDataFrame(
-        [(field, i, alias) for field, names in FIELD_ALIASES for i, alias in enumerate(names)],
-        "field string, alias_idx int, alias string")
-    # Score each distinct header text once against the fixed alias list.
+    aliases = F.array(*[F.struct(F.lit(field).alias("field"), F.lit(i).alias("alias_idx"), F.lit(alias).alias("alias"))
+                        for field, names in FIELD_ALIASES for i, alias in enumerate(names)])
+    # Score each distinct header text once against the fixed alias list (JVM-side LCS).
     scored = (cols.select("header").distinct()
-              .crossJoin(F.broadcast(aliases))
-              .withColumn("ratio", ratio_udf(F.col("header"), F.col("alias")))
+              .select("header", F.inline(aliases))
+              .withColumn("ratio", ratio_expr(F.col("header"), F.col("alias")))
               .filter(F.col("ratio") > HEADER_MIN_RATIO))
     best = (cols.join(scored, "header")
             .groupBy("file_path", "sheet_idx", "field")
