@@ -8,7 +8,7 @@ the result is a wall-clock timestamp whatever the session time zone.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Accepted date layouts, in the order they are tried. Each is recognised by
@@ -29,17 +29,14 @@ NUMBER_PREFIX = r"^(?U)\s*([+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?)"
 AMOUNT_TYPE = "decimal(18,4)"
 
 
-def parse_date(cell: Column) -> Column:
-    """struct(parsed timestamp_ntz, fmt string) of a trimmed date text.
-
-    The text's shape (``translate`` of digits to 9) picks the candidate
-    layouts; one split yields the numbers; ``try_make_timestamp_ntz`` rejects
-    impossible dates such as 2024-02-30. No time zone is involved.
-    """
+def date_text_parts(cell: Column) -> tuple[Column, Column]:
+    """(shape, parts) of a date text: digits written as 9, and its numeric pieces."""
     text = F.trim(cell)
-    shape = F.translate(text, "0123456789", "9999999999")
-    parts = F.split(text, "[-/ T:]")
+    return F.translate(text, "0123456789", "9999999999"), F.split(text, "[-/ T:]")
+
 
+def parse_date_parts(shape: Column, parts: Column) -> Column:
+    """struct(parsed timestamp_ntz, fmt string) from a date text's shape and parts."""
     def part(i):
         return F.element_at(parts, i).cast("int")
 
@@ -57,6 +54,32 @@ def parse_date(cell: Column) -> Column:
     return F.struct(parsed.alias("parsed"), fmt.alias("fmt"))
 
 
+def parse_date(cell: Column) -> Column:
+    """struct(parsed timestamp_ntz, fmt string) of a trimmed date text.
+
+    The text's shape (``translate`` of digits to 9) picks the candidate
+    layouts; one split yields the numbers; ``try_make_timestamp_ntz`` rejects
+    impossible dates such as 2024-02-30. No time zone is involved.
+    """
+    return parse_date_parts(*date_text_parts(cell))
+
+
+def with_parsed_date(df: DataFrame, cell: str, out: str = "date", fmt: str | None = None) -> DataFrame:
+    """``df`` with the parsed date of column ``cell`` (and its format, if ``fmt`` names a column).
+
+    The shape and the split are computed once per row in their own projection,
+    so each date layout tried reads them instead of splitting the text again.
+    """
+    shape, parts = date_text_parts(F.col(cell))
+    staged = df.withColumn("__date_shape", shape).withColumn("__date_parts", parts)
+    p = parse_date_parts(F.col("__date_shape"), F.col("__date_parts"))
+    staged = staged.withColumn("__date", p)
+    staged = staged.withColumn(out, F.col("__date.parsed"))
+    if fmt:
+        staged = staged.withColumn(fmt, F.col("__date.fmt"))
+    return staged.drop("__date_shape", "__date_parts", "__date")
+
+
 def strict_amount(cell: Column) -> Column:
     """The amount when the whole trimmed text is a finite decimal, else null."""
     text = F.trim(cell)

@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -170,10 +170,10 @@ def lcs_length_expr(a: Column, b: Column) -> Column:
     return F.when((la == 0) | (lb == 0), F.lit(0)).otherwise(F.element_at(table, lb + 1))
 
 
-def ratio_expr(a: Column, b: Column) -> Column:
-    """ratio() as a JVM-side expression, with exact round-half-even."""
+def ratio_from_lcs(lcs: Column, a: Column, b: Column) -> Column:
+    """ratio() from a known LCS length of ``a`` and ``b``, with exact round-half-even."""
     total = F.length(a) + F.length(b)
-    num = F.lit(200) * lcs_length_expr(a, b)
+    num = F.lit(200) * lcs
     q = ((num - F.pmod(num, total)) / total).cast("int")
     r = num - q * total
     rounded = q + F.when((F.lit(2) * r > total) | ((F.lit(2) * r == total) & (F.pmod(q, F.lit(2)) == 1)),
@@ -181,3 +181,20 @@ def ratio_expr(a: Column, b: Column) -> Column:
     return (F.when(a == b, F.lit(100))
             .when((F.length(a) == 0) | (F.length(b) == 0), F.lit(0))
             .otherwise(rounded)).cast("int")
+
+
+def ratio_expr(a: Column, b: Column) -> Column:
+    """ratio() as one JVM-side expression.
+
+    The LCS appears several times in it; where many rows are scored, use
+    ``with_ratio`` instead, which computes the LCS once per row.
+    """
+    return ratio_from_lcs(lcs_length_expr(a, b), a, b)
+
+
+def with_ratio(df: DataFrame, a: str, b: str, out: str = "ratio") -> DataFrame:
+    """``df`` with column ``out`` = ratio(a, b), the LCS computed once in its own projection."""
+    lcs = f"__lcs_{out}"
+    return (df.withColumn(lcs, lcs_length_expr(F.col(a), F.col(b)))
+            .withColumn(out, ratio_from_lcs(F.col(lcs), F.col(a), F.col(b)))
+            .drop(lcs))

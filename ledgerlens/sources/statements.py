@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ledgerlens.functions.parse import parse_date, prefix_amount, strict_amount
-from ledgerlens.functions.similarity import ratio_expr
+from ledgerlens.functions.parse import prefix_amount, strict_amount, with_parsed_date
+from ledgerlens.functions.similarity import with_ratio
 from ledgerlens.functions.text import clean_description
 
 # Header aliases per ledger field, in matching order.
@@ -68,10 +68,8 @@ def map_columns(sheets: DataFrame) -> DataFrame:
     aliases = F.array(*[F.struct(F.lit(field).alias("field"), F.lit(i).alias("alias_idx"), F.lit(alias).alias("alias"))
                         for field, names in FIELD_ALIASES for i, alias in enumerate(names)])
     # Score each distinct header text once against the fixed alias list (JVM-side LCS).
-    scored = (cols.select("header").distinct()
-              .select("header", F.inline(aliases))
-              .withColumn("ratio", ratio_expr(F.col("header"), F.col("alias")))
-              .filter(F.col("ratio") > HEADER_MIN_RATIO))
+    scored = with_ratio(cols.select("header").distinct().select("header", F.inline(aliases)),
+                        "header", "alias").filter(F.col("ratio") > HEADER_MIN_RATIO)
     best = (cols.join(scored, "header")
             .groupBy("file_path", "sheet_idx", "field")
             .agg(F.max_by(F.struct("pos", "header"),
@@ -111,8 +109,7 @@ def _is_blank(c: Column) -> Column:
 
 def classify_rows(sheets: DataFrame, rows: DataFrame) -> DataFrame:
     """Mapped rows with parsed values and the first reject reason (null when kept)."""
-    m = mapped_rows(sheets, rows)
-    parsed_date = parse_date(F.col("date_cell"))["parsed"]
+    m = with_parsed_date(mapped_rows(sheets, rows), "date_cell", "date")
     amount = strict_amount(F.col("amount_cell"))
     reason = (F.when(F.col("date_col").isNull(), "no_date_column")
               .when(F.col("amount_col").isNull(), "no_amount_column")
@@ -120,8 +117,7 @@ def classify_rows(sheets: DataFrame, rows: DataFrame) -> DataFrame:
               .when(F.col("date").isNull(), "bad_date")
               .when(_is_blank(F.col("amount_cell")), "missing_amount")
               .when(F.col("amount").isNull(), "bad_amount"))
-    return (m.withColumn("date", parsed_date)
-            .withColumn("amount", amount)
+    return (m.withColumn("amount", amount)
             .withColumn("reason", reason))
 
 
@@ -173,8 +169,7 @@ def coerce_date_formats(sheets: DataFrame, rows: DataFrame) -> DataFrame:
     """Every distinct trimmed date text of mapped date columns, with the format that parsed it."""
     m = mapped_rows(sheets, rows).filter(F.col("date_cell").isNotNull())
     values = m.select(F.trim("date_cell").alias("value")).distinct()
-    p = parse_date(F.col("value"))
-    return values.select("value", p["parsed"].alias("parsed"), p["fmt"].alias("fmt"))
+    return with_parsed_date(values, "value", "parsed", "fmt")
 
 
 def coerce_amounts_prefix(sheets: DataFrame, rows: DataFrame) -> DataFrame:
