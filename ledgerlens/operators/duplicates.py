@@ -202,13 +202,14 @@ def _walk_partitions(scope: list[str]):
                 continue
             if pending is not None:
                 batch = pd.concat([pending, batch], ignore_index=True)
-            marker = batch[keys].astype(str).agg("\x1f".join, axis=1)
-            last = marker.iloc[-1]
-            done = batch[marker != last]
-            pending = batch[marker == last].reset_index(drop=True)
+            k = batch[keys]
+            # Rows arrive sorted by segment key: a new segment starts where the key changes.
+            segment = (~(k == k.shift()).all(axis=1)).cumsum().to_numpy()
+            last = segment[-1]
+            done = batch[segment != last]
+            pending = batch[segment == last].reset_index(drop=True)
             if not done.empty:
-                done_marker = marker[marker != last]
-                for _, group in done.groupby(done_marker, sort=False):
+                for _, group in done.groupby(segment[segment != last], sort=False):
                     frame = walk(group.reset_index(drop=True))
                     if frame is not None:
                         yield frame
@@ -271,9 +272,14 @@ def greedy_groups(edges: DataFrame, rows: DataFrame, scope: list[str], *,
                 .repartition(*scope, "seg")
                 .sortWithinPartitions(*scope, "seg"))
         result = _checkpointed(work.mapInPandas(_walk_partitions(scope), schema))
-        nxt = _checkpointed(result.filter((F.col("kind") == "claim") & (F.col("node_seg") > F.col("seg")))
-                            .select(*scope, F.col("node_seg").alias("seg"), "node").distinct())
-        changed = nxt.exceptAll(incoming).limit(1).count() + incoming.exceptAll(nxt).limit(1).count()
+        # Claims crossing into a later segment; read from the written result, so lineage stays short.
+        nxt = (result.filter((F.col("kind") == "claim") & (F.col("node_seg") > F.col("seg")))
+               .select(*scope, F.col("node_seg").alias("seg"), "node").distinct())
+        claim_key = [*scope, "seg", "node"]
+        changed = (nxt.withColumn("_new", F.lit(True))
+                   .join(incoming.withColumn("_old", F.lit(True)), claim_key, "full_outer")
+                   .filter(F.col("_new").isNull() | F.col("_old").isNull())
+                   .limit(1).count())
         incoming = nxt
         if changed == 0:
             break
