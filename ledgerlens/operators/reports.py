@@ -179,3 +179,30 @@ def filter_duplicates(ledger: DataFrame) -> DataFrame:
     """Every row tagged 'duplicates' (flagged, anchors included) or 'unique'."""
     return ledger.select("source_file", "txn_id",
                          F.when(F.col("is_duplicate"), F.lit("duplicates")).otherwise(F.lit("unique")).alias("part"))
+
+
+LEDGER_ORDER = ("date", "source_file", "txn_id")
+
+
+def sort_ledger(ledger: DataFrame) -> DataFrame:
+    """The ledger in its output order: date, then file, then row id, all ascending.
+
+    A global sort: Spark samples the keys, range-partitions the rows and sorts
+    each range, so no task holds more than its share. Only outputs use it;
+    every other operator is order-free.
+    """
+    return ledger.orderBy(*[F.col(c).asc_nulls_first() for c in LEDGER_ORDER])
+
+
+def union_ledgers(*ledgers: DataFrame) -> DataFrame:
+    """One ledger from several, repeats kept; columns one input lacks are null in its rows.
+
+    Duplicate matching and group numbers are per file, so ledgers of different
+    files combine without renumbering.
+    """
+    if not ledgers:
+        raise ValueError("union_ledgers needs at least one ledger")
+    out = ledgers[0]
+    for other in ledgers[1:]:
+        out = out.unionByName(other, allowMissingColumns=True)
+    return out

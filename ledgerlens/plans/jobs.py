@@ -109,6 +109,7 @@ top_categories = _ledger_report(rep.top_categories)
 largest_transactions = _ledger_report(rep.largest_transactions)
 latest_transactions = _ledger_report(rep.latest_transactions)
 filter_duplicates = _ledger_report(rep.filter_duplicates)
+sort_ledger = _ledger_report(rep.sort_ledger)
 unusual_transactions = _ledger_report(an.unusual_transactions)
 recurring_payments = _ledger_report(an.recurring_payments)
 monthly_trend = _ledger_report(an.monthly_trend)

@@ -71,3 +71,19 @@ def test_unusual_and_trend_run(processed):
     assert an.monthly_trend(processed).filter(F.col("months") < 2).count() == 0
     u = an.unusual_transactions(processed).collect()
     assert all(r["score"] > 3.5 and r["mad"] > 0 for r in u)
+
+
+def test_sort_ledger_and_union(spark):
+    import datetime as dt
+    from decimal import Decimal
+    from ledgerlens.operators.reports import sort_ledger, union_ledgers
+    d = dt.datetime(2024, 3, 5)
+    a = spark.createDataFrame([("f2", 2, d, Decimal("1.00")), ("f1", 9, d, Decimal("2.00")),
+                               ("f1", 3, None, Decimal("3.00")), ("f1", 1, d + dt.timedelta(days=1), None)],
+                              "source_file string, txn_id long, date timestamp_ntz, amount decimal(18,4)")
+    b = spark.createDataFrame([("f3", 1, d, "note"), ("f3", 1, d, "note")],
+                              "source_file string, txn_id long, date timestamp_ntz, description string")
+    both = union_ledgers(a, b)
+    assert both.count() == 6 and "description" in both.columns and "amount" in both.columns
+    order = [(r.source_file, r.txn_id) for r in sort_ledger(both).collect()]
+    assert order == [("f1", 3), ("f1", 9), ("f2", 2), ("f3", 1), ("f3", 1), ("f1", 1)]
