@@ -47,7 +47,7 @@ def test_token_sort_ignores_word_order_and_punctuation():
     assert token_sort_ratio("store grocery", "grocery-store") == 100
 
 
-def test_reference_similarity_ranges():
+def test_fuzzy_similarity_ranges():
     def sim(a, b):
         from ledgerlens.functions.similarity import fuzzy_parts
         ts, p, r = fuzzy_parts(a, b)
