@@ -54,3 +54,25 @@ def test_amounts(spark):
                       None, None, None, D("0.5000"), D("-5.0000"), D("1.0001")]
     assert prefix == [D("-25.7500"), D("1.0000"), None, None, D("100.0050"), None, D("12.0000"), D("1000.0000"),
                       D("7.5000"), None, None, None, D("0.5000"), D("-5.0000"), D("1.0001")]
+
+
+def test_staged_date_parse_equals_single_expression(spark):
+    from ledgerlens.functions.parse import with_parsed_date
+    values = ["2024-03-05", " 2024-03-05 14:22:10 ", "2024-03-05T14:22:10", "3/5/2024", "05/03/2024",
+              "03-05-2024", "13/5/2024", "2024-02-30", "2024-03-05 25:00:00", "45678", "N/A", "", None,
+              "1/2/24", "2024-3-5"]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    single = df.select("v", parse_date(F.col("v")).alias("p")).select("v", "p.parsed", "p.fmt").collect()
+    staged = with_parsed_date(df, "v", "parsed", "fmt").select("v", "parsed", "fmt").collect()
+    assert sorted(single, key=str) == sorted(staged, key=str)
+    assert df.columns == ["v"]
+
+
+def test_staged_ratio_equals_single_expression(spark):
+    from ledgerlens.functions.similarity import ratio, ratio_expr, with_ratio
+    pairs = [("date", "date"), ("posting date", "date"), ("trans date", "transaction date"), ("", "amount"),
+             ("amt", "amount"), ("memo", "description"), ("débit", "debit"), ("credit", "")]
+    df = spark.createDataFrame(pairs, "a string, b string")
+    single = {(r.a, r.b): r.r for r in df.select("a", "b", ratio_expr(F.col("a"), F.col("b")).alias("r")).collect()}
+    staged = {(r.a, r.b): r.ratio for r in with_ratio(df, "a", "b").collect()}
+    assert single == staged == {(a, b): ratio(a, b) for a, b in pairs}
