@@ -112,3 +112,21 @@ def stream_categorize(feed: DataFrame) -> DataFrame:
     r = first_match(cleaned, F.col("amount"))
     return feed.select("delivery_id", "auth_id", "event_time", "amount", cleaned.alias("description"),
                        r["category"].alias("category"), r["confidence"].alias("confidence"))
+
+
+def monthly_spend(current: DataFrame) -> DataFrame:
+    """Per card account and calendar month of event_time: posted charges, spending and refunds.
+
+    Reads the current state (one row per authorization, reversed ones already
+    gone) and keeps POSTED rows with an amount. spend is the sum of negative
+    amounts shown positive, refunds the sum of positive ones, net their signed
+    sum. One hash aggregate, combined partially before the shuffle, so the
+    account holding a tenth of all rows adds no hot task.
+    """
+    posted = current.filter((F.col("status") == F.lit("POSTED")) & F.col("amount").isNotNull())
+    zero = F.lit(0).cast("decimal(18,4)")
+    return posted.groupBy("account_id", F.date_format("event_time", "yyyy-MM").alias("month")).agg(
+        F.count(F.lit(1)).alias("posted"),
+        (-F.sum(F.when(F.col("amount") < 0, F.col("amount")).otherwise(zero))).alias("spend"),
+        F.sum(F.when(F.col("amount") > 0, F.col("amount")).otherwise(zero)).alias("refunds"),
+        F.sum("amount").alias("net"))

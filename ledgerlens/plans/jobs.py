@@ -232,6 +232,11 @@ def upsert_card_ledger(spark, base_dir):
     return store.current()
 
 
+def feed_monthly_spend(spark, base_dir):
+    """Posted card spending and refunds per account and month, from the feed's current state."""
+    return cf.monthly_spend(cf.current_view(cf.card_versions(_feed(spark, base_dir))))
+
+
 def feed_duplicate_charges(spark, base_dir):
     """Near-duplicate charges per card account over the feed's current state."""
     current = lp.checkpointed(cf.current_view(cf.card_versions(_feed(spark, base_dir)))

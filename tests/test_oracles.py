@@ -13,6 +13,7 @@ ORACLES = {
     "description_rules": (jobs.description_rules, ["description"]),
     "validate_ledger": (jobs.validate_ledger, ["delivery_id", "auth_id"]),
     "upsert_card_ledger": (jobs.upsert_card_ledger, ["auth_id"]),
+    "feed_monthly_spend": (jobs.feed_monthly_spend, ["account_id", "month"]),
 }
 
 
