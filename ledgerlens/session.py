@@ -67,9 +67,12 @@ _shipped: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make ledgerlens importable by Python workers that run its UDFs.
 
-    The package is zipped once per application into the shared checkpoint
-    folder and added with ``addPyFile``, so executors fetch the same code the
-    driver runs.
+    When the shared checkpoint folder is a mounted file system, the package is
+    zipped once per application into it and added with ``addPyFile``, so
+    executors fetch the same code the driver runs. When the folder is remote
+    storage (``hdfs://``, object stores), nothing is shipped: the deployment
+    provides the package to executors, installed on their image or passed with
+    ``--py-files`` at submit time.
     """
     import os
     import zipfile
@@ -82,7 +85,8 @@ def ship_package(spark: SparkSession) -> None:
     target = f"{checkpoint_dir(spark)}/ledgerlens-code-{uuid.uuid4().hex[:8]}.zip"
     local = target[len("file:"):] if target.startswith("file:") else target
     if "://" in local:
-        raise RuntimeError("ship_package writes to a local path; install ledgerlens on executors instead")
+        _shipped.add(app)
+        return
     os.makedirs(os.path.dirname(local), exist_ok=True)
     with zipfile.ZipFile(local, "w") as zf:
         for root, _, files in os.walk(package_dir):
