@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
@@ -61,6 +62,26 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark)}/ledgerlens/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def staged(df: DataFrame) -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()`` does, survives the loss of any
+    executor, and keeps the data columnar.
+    """
+    path = run_dir(df.sparkSession, "tables")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def small_enough(df: DataFrame, rows: int = 2_000_000) -> DataFrame:
+    """``df``, marked for broadcast only if its counted rows are at most ``rows``.
+
+    Meant for narrow staged tables, whose count comes from Parquet footers. A
+    larger table stays unmarked, and joins shuffle it.
+    """
+    return F.broadcast(df) if df.count() <= rows else df
+
+
 _shipped: set[str] = set()
 
 
