@@ -24,17 +24,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import connected_components
-from ledgerlens.llm.words import chain, find_words, mix, slices, span_hashes
+from ledgerlens.llm.words import SLICE_BYTES, chain, find_words, mix, slices, span_hashes
 from ledgerlens.session import ship_package, small_enough, staged
 from ledgerlens.tables import read_table
 
 COORDINATES = 256
 BAND_ROWS = 5
 BANDS = 36
-#: Of 256 one-bit coordinates, a pair at similarity 0.8 differs in 26 on average, standard deviation 4.8.
-MOST_BITS_APART = 52
-SKETCH_SCHEMA = "id long, n_shingles long, set_a long, set_b long, bits array<long>, keys array<long>"
-SETS_SCHEMA = "id long, shingles array<long>"
+#: Coordinates of the finer sketch that documents with a shared bucket get, one bit of each.
+FINE_COORDINATES = 2048
+#: A pair at similarity 0.8 differs in 205 of these bits on average, standard deviation 13.6.
+MOST_BITS_APART = 268
+SKETCH_SCHEMA = "id long, n_shingles long, set_a long, set_b long, keys array<long>"
+SETS_SCHEMA = "id long, shingles array<long>, bits array<long>"
 
 
 def shingle_sets(texts, shingle: int, lower: bool) -> tuple[np.ndarray, np.ndarray]:
@@ -63,6 +65,7 @@ def similarity_sketches(owners: np.ndarray, values: np.ndarray, n: int, coordina
     """Sketch of each of ``n`` sets, one row each; the row of an empty set stays at the largest value."""
     empty = np.uint64(2 ** 64 - 1)
     sketch = np.full(n * coordinates, empty, dtype=np.uint64)
+    look = 0
     for turn in range(2 * coordinates):
         if not len(values):
             break
@@ -75,9 +78,11 @@ def similarity_sketches(owners: np.ndarray, values: np.ndarray, n: int, coordina
         at = owners * coordinates + bins
         open_bins = sketch[at] == empty
         np.minimum.at(sketch, at[open_bins], drawn[open_bins])
-        unfilled = (sketch.reshape(n, coordinates) == empty).any(axis=1)[owners]
-        if not unfilled.all():
+        # A full sketch no longer changes, so it is enough to look for them now and then.
+        if turn >= look:
+            unfilled = (sketch.reshape(n, coordinates) == empty).any(axis=1)[owners]
             owners, values = owners[unfilled], values[unfilled]
+            look = turn + 1 + turn // 4
     return sketch.reshape(n, coordinates)
 
 
@@ -100,24 +105,24 @@ def _sketch_batches(shingle: int, lower: bool):
                 keys = np.zeros((n, BANDS), dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)
                 for i in range(BAND_ROWS):
                     keys = mix(keys + sketch[:, i:BANDS * BAND_ROWS:BAND_ROWS])
-                bits = np.packbits((sketch & np.uint64(1)).astype(bool), axis=1).view(np.uint64)
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("id"), pa.array(np.bincount(owners, minlength=n).astype(np.int64)),
-                     *(pa.array(x.view(np.int64)) for x in prints), _lists(bits), _lists(keys)],
-                    names=["id", "n_shingles", "set_a", "set_b", "bits", "keys"])
+                     *(pa.array(x.view(np.int64)) for x in prints), _lists(keys)],
+                    names=["id", "n_shingles", "set_a", "set_b", "keys"])
     return run
 
 
 def _set_batches(shingle: int, lower: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, texts in slices(batch):
+            for rows, texts in slices(batch, "text", SLICE_BYTES // 4):
                 owners, values = shingle_sets(texts, shingle, lower)
                 ends = np.searchsorted(owners, np.arange(len(texts) + 1))
+                fine = similarity_sketches(owners, values, len(texts), FINE_COORDINATES)
+                bits = np.packbits((fine & np.uint64(1)).astype(bool), axis=1).view(np.uint64)
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("id"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
-                                                                 pa.array(values.view(np.int64)))],
-                    names=["id", "shingles"])
+                    [rows.column("id"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values.view(np.int64))),
+                     _lists(bits)], names=["id", "shingles", "bits"])
     return run
 
 
@@ -153,20 +158,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # Sets of fewer than four shingles can only be linked when equal, and equal sets are one node already.
     nodes = with_set.filter("n_shingles >= 4").join(owners.select(F.col("node").alias("id")).distinct(), "id", "left_semi")
     members = nodes.select(F.col("id").alias("node"), F.explode("keys").alias("key"))
-    order = [F.xxhash64("node", F.lit(i)) for i in range(2)]
-    shared = staged(members.groupBy("key").agg(
-        F.min("node").alias("low"), F.max("node").alias("high"),
-        *[F.min_by("node", x).alias(f"pick{i}") for i, x in enumerate(order)]).filter("low <> high"))
+    shared = staged(members.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count(F.lit(1)).alias("size"))
+                    .filter("low <> high"))
     members = staged(members.join(shared, "key"))
-    near = staged(members.select("node").distinct())
-    sets = staged(texts.join(small_enough(near.withColumnRenamed("node", "id")), "id", "left_semi")
-                  .mapInArrow(_set_batches(shingle, lower), SETS_SCHEMA).dropDuplicates(["id"]))
-
-    leaders = F.explode(F.array("low", "high", "pick0", "pick1"))
-    stars = members.select(F.col("node").alias("a"), leaders.alias("b")).filter("a <> b") \
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    links = staged(_confirmed(stars, sets, percent))
-    links = links.union(staged(_confirmed(_still_apart(members, nodes, connected_components(links), percent), sets, percent)))
+    traits = staged(nodes.select(F.col("id").alias("node"), F.col("n_shingles").alias("n"), "keys")
+                    .join(members.groupBy("node").agg(F.sum("size").alias("met")), "node"))
+    near = small_enough(traits.select(F.col("node").alias("id")))
+    sets = staged(texts.join(near, "id", "left_semi").mapInArrow(_set_batches(shingle, lower), SETS_SCHEMA).dropDuplicates(["id"]))
+
+    links = staged(_confirmed(_stars(members, traits), sets, percent))
+    groups = connected_components(links)
+    links = links.union(staged(_confirmed(_still_apart(members, traits, sets, groups, percent), sets, percent)))
     groups = staged(connected_components(links))
 
     component = F.coalesce("component", "node").alias("component_id")
@@ -186,25 +188,43 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 5) -> DataFrame:
     return docs.join(small_enough(gone), "doc_id", "left_anti").select(*docs.columns)
 
 
-def _still_apart(members: DataFrame, nodes: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+def _stars(members: DataFrame, traits: DataFrame) -> DataFrame:
+    """A few pairs for each member, with the most central members that it shares a bucket with.
+
+    The text that others were copied from is closer to each copy than they are to
+    each other, so it meets most members in its buckets.
+    """
+    ranked = members.join(traits.select("node", "met"), "node")
+    centres = staged(ranked.groupBy("key").agg(F.max(F.struct("met", "node")).alias("centre")))
+    best = members.join(centres, "key").filter("node <> centre.node").groupBy("node").agg(
+        F.max("centre").alias("first"), F.min("centre").alias("last"), F.min("low").alias("low"))
+    other = F.explode(F.array("first.node", "last.node", "low"))
+    return best.select(F.col("node").alias("a"), other.alias("b")).filter("a <> b") \
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _still_apart(members: DataFrame, traits: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs that share a bucket but no component yet and whose sizes and sketch bits allow a link.
 
     In each bucket the component with most members is set aside; a pair from two
     components has at least one member outside it, so only those ask for partners.
+    A pair is named in the first bucket that it shares.
     """
-    traits = nodes.select(F.col("id").alias("node"), F.col("n_shingles").alias("n"), "bits")
     known = staged(members.select("key", "node").join(staged(groups), "node", "left")
                    .select("key", "node", F.coalesce("component", "node").alias("component")))
     sizes = known.groupBy("key", "component").agg(F.count(F.lit(1)).alias("size"))
     largest = staged(sizes.groupBy("key").agg(F.max_by("component", "size").alias("largest"),
                                               F.count(F.lit(1)).alias("parts")).filter("parts > 1"))
-    mixed = staged(known.join(largest, "key").join(traits, "node"))
+    mixed = staged(known.join(largest, "key").join(traits, "node")
+                   .join(sets.select(F.col("id").alias("node"), "bits"), "node"))
     x, y = mixed.filter("component <> largest").alias("x"), mixed.alias("y")
-    apart = sum((F.bit_count(F.col("x.bits")[i].bitwiseXOR(F.col("y.bits")[i])) for i in range(1, COORDINATES // 64)),
-                F.bit_count(F.col("x.bits")[0].bitwiseXOR(F.col("y.bits")[0])))
+    apart = F.lit(0)
+    for i in range(FINE_COORDINATES // 64):
+        apart = apart + F.bit_count(F.col("x.bits")[i].bitwiseXOR(F.col("y.bits")[i]))
+    first = F.array_intersect("x.keys", "y.keys")[0]
     can_link = ((F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component"))
                 & (F.col("x.n") * 100 >= F.col("y.n") * percent) & (F.col("y.n") * 100 >= F.col("x.n") * percent)
-                & (apart <= MOST_BITS_APART))
+                & (apart <= MOST_BITS_APART) & (first == F.col("x.key")))
     return x.join(y, can_link).select(F.least("x.node", "y.node").alias("a"),
                                       F.greatest("x.node", "y.node").alias("b")).distinct()
 

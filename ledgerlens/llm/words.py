@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 2 << 20
+SLICE_ROWS = 2000
 _BASE = 0x9E3779B97F4A7C15
 _SEPARATOR = np.zeros(256, dtype=bool)
 _SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
@@ -83,11 +84,12 @@ def texts_of(column: pa.Array | pa.ChunkedArray) -> Texts:
 
 
 def slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, Texts]]:
-    """A batch in runs of whole rows of about ``size`` text bytes, to bound working memory."""
+    """A batch in runs of whole rows, about ``size`` text bytes and ``SLICE_ROWS`` rows at most, to bound working memory."""
     texts = texts_of(batch.column(column))
     at = 0
     while at < len(texts):
         stop = max(at + 1, int(np.searchsorted(texts.offsets, texts.offsets[at] + size, "right")) - 1)
+        stop = min(stop, at + SLICE_ROWS)
         lo, hi = texts.offsets[at], texts.offsets[stop]
         yield batch.slice(at, stop - at), Texts(texts.data[lo:hi], texts.offsets[at:stop + 1] - lo)
         at = stop
