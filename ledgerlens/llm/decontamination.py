@@ -36,10 +36,18 @@ def pieces(item: str, edits: int) -> list[tuple[int, str]]:
     return [(a, item[a:b]) for a, b in zip(cuts, cuts[1:])]
 
 
+def character_masks(item: str) -> dict[str, int]:
+    """For each character, the bits of its places in the item."""
+    masks: dict[str, int] = {}
+    for i, char in enumerate(item):
+        masks[char] = masks.get(char, 0) | 1 << i
+    return masks
+
+
 def best_match(item: str, masks: dict[str, int], text: str, most: int) -> tuple[int, int] | None:
     """(edits, end) of the substring of ``text`` nearest to the item, if within ``most`` edits.
 
-    ``masks`` has for each character the bits of its places in the item. Myers'
+    ``masks`` are the item's ``character_masks``. Myers'
     algorithm keeps one column of the edit matrix as bits of two integers.
     """
     full, top = (1 << len(item)) - 1, 1 << (len(item) - 1)
@@ -57,6 +65,13 @@ def best_match(item: str, masks: dict[str, int], text: str, most: int) -> tuple[
     return best
 
 
+def match_length(item: str, text: str, most: int) -> int:
+    """Length of the passage at the end of ``text`` that the item matches: the same search, read backwards."""
+    back = item[::-1]
+    found = best_match(back, character_masks(back), text[::-1], most)
+    return found[1] if found else len(text)
+
+
 class ItemIndex:
     """The pieces of a block of test items, ready to search texts."""
 
@@ -65,9 +80,7 @@ class ItemIndex:
         places: dict[str, list[tuple[int, int]]] = {}
         for item_id, text in items:
             most = int(len(text) * edits_per_char)
-            masks: dict[str, int] = {}
-            for i, char in enumerate(text):
-                masks[char] = masks.get(char, 0) | 1 << i
+            masks = character_masks(text)
             for offset, piece in pieces(text, most):
                 places.setdefault(piece, []).append((len(self.items), offset))
             self.items.append((item_id, text, masks, most))
@@ -94,7 +107,7 @@ class ItemIndex:
                 if near := best_match(item, masks, text[lo:start + len(item) + most], most):
                     edits, end = near[0], lo + near[1]
                     if at not in best or edits < best[at][0]:
-                        best[at] = edits, max(0, end - len(item)), end
+                        best[at] = edits, end - match_length(item, text[lo:end], most), end
         for at, (edits, start, end) in best.items():
             yield self.items[at][0], start, end, edits
 
