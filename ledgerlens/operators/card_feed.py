@@ -68,9 +68,10 @@ def validate_ledger(feed: DataFrame, strict: bool = False) -> DataFrame:
     out = feed.select("delivery_id", "auth_id", violations.alias("violations")) \
         .withColumn("valid", F.size("violations") == 0)
     if strict:
-        out = out.withColumn("valid", F.when(F.col("valid"), F.lit(True)).otherwise(
+        # A filter is kept even when nothing reads its columns.
+        out = out.filter(F.when(F.col("valid"), F.lit(True)).otherwise(
             F.raise_error(F.concat(F.lit("invalid card record: delivery "), F.col("delivery_id").cast("string"),
-                                   F.lit(" lacks "), F.array_join("violations", ", ")))))
+                                   F.lit(" lacks "), F.array_join("violations", ", "))).cast("boolean")))
     return out
 
 

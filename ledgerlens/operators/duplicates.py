@@ -25,7 +25,6 @@ lineage grows across passes and no scope is ever collected into one task.
 
 from __future__ import annotations
 
-import uuid
 from decimal import Decimal
 
 import pandas as pd
@@ -34,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from ledgerlens.session import checkpoint_dir, ship_package
+from ledgerlens.session import ship_package, staged
 from ledgerlens.functions.similarity import fuzzy_parts_udf, fuzzy_similarity, strict_similarity
 
 WINDOW_DAYS = 5
@@ -226,14 +225,11 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     This cuts the lineage like ``checkpoint()`` does, survives the loss of any
     executor, and keeps the data columnar.
     """
-    path = f"{checkpoint_dir(df.sparkSession)}/ledgerlens/tables/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return staged(df)
 
 
 def greedy_groups(edges: DataFrame, rows: DataFrame, scope: list[str], *,
-                  segment_days: int = SEGMENT_DAYS, window_days: int = WINDOW_DAYS,
-                  max_passes: int = 1000) -> DataFrame:
+                  segment_days: int = SEGMENT_DAYS, window_days: int = WINDOW_DAYS) -> DataFrame:
     """(scope..., id, duplicate_group, role) for every row in a greedy group.
 
     ``edges`` holds (scope..., left_id, right_id) match edges with left before
@@ -262,7 +258,8 @@ def greedy_groups(edges: DataFrame, rows: DataFrame, scope: list[str], *,
                                                        T.StructField("node", T.LongType())]))
     edge_rows = e.select(*scope, "seg", "left_id", "right_id", "l_us", "r_us", "r_seg", F.lit(False).alias("is_claim"))
     result = None
-    for _ in range(max_passes):
+    # Each pass settles at least the earliest segment that is still open, so the passes end.
+    while True:
         claims_in = incoming.select(*scope, "seg", F.lit(None).cast("bigint").alias("left_id"),
                                     F.col("node").alias("right_id"), F.lit(None).cast("bigint").alias("l_us"),
                                     F.lit(None).cast("bigint").alias("r_us"), F.lit(None).cast("bigint").alias("r_seg"),
@@ -283,8 +280,6 @@ def greedy_groups(edges: DataFrame, rows: DataFrame, scope: list[str], *,
         incoming = nxt
         if changed == 0:
             break
-    else:
-        raise RuntimeError("duplicate grouping did not converge")
 
     anchors = result.filter(F.col("kind") == "anchor").select(*scope, "seg", F.col("node").alias("id"),
                                                               F.col("by_us").alias("us"))

@@ -6,23 +6,11 @@ state, so every row is the same whatever the partitioning and on every retry.
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.ranking import global_rank
 
-# Weighted profile: category, relative weight, amount range, merchant names.
-MERCHANT_PROFILE = (
-    ("Food & Dining", 0.25, (5, 100), ("STARBUCKS", "MCDONALDS", "SUBWAY", "CHIPOTLE", "RESTAURANT", "CAFE", "DINER")),
-    ("Transportation", 0.15, (15, 150), ("SHELL", "EXXON", "BP", "UBER", "LYFT", "PARKING", "METRO")),
-    ("Shopping", 0.20, (20, 500), ("AMAZON", "TARGET", "WALMART", "COSTCO", "BEST BUY", "MACYS")),
-    ("Utilities", 0.05, (50, 200), ("ELECTRIC CO", "WATER DEPT", "GAS COMPANY", "INTERNET", "PHONE BILL")),
-    ("Healthcare", 0.10, (15, 300), ("PHARMACY", "DENTAL OFFICE", "MEDICAL CENTER", "CVS", "WALGREENS")),
-)
-ACCOUNTS = ("Checking", "Savings", "Credit Card")
-EXTRA_WORDS = (" ONLINE", " STORE", " AUTO", " RECURRING")
 COPY_SUFFIXES = (" PENDING", " POSTED", " TEMP")
 _UNIT = 1 << 53
 
@@ -37,37 +25,30 @@ def _pick(options, u: Column) -> Column:
     return F.element_at(arr, (F.floor(u * len(options)) + 1).cast("int"))
 
 
-def generate_ledger(spark: SparkSession, n: int, start: dt.datetime, end: dt.datetime, seed: int = 42,
-                    accounts=ACCOUNTS) -> DataFrame:
-    """``n`` labelled rows: weighted category, then merchant, amount, day and account."""
-    total = sum(w for _, w, _, _ in MERCHANT_PROFILE)
-    ids = spark.range(n).withColumnRenamed("id", "row_id")
+def generate_ledger(ledger: DataFrame, n: int | None = None, seed: int = 42) -> DataFrame:
+    """``n`` labelled rows shaped like a categorized ledger, or as many as it has.
+
+    Each row takes category, description and account from a ledger row drawn at
+    random, so their shares follow the ledger's. The amount is drawn evenly from
+    the middle nine tenths of its category's amounts, and the day evenly from the
+    ledger's dates. An empty ledger gives no rows.
+    """
+    spark = ledger.sparkSession
+    order = [F.col("source_file"), F.col("txn_id")]
+    ranked = global_rank(ledger.select("source_file", "txn_id", "description", "account", "category"), order, "pos")
+    size, first, last = ledger.agg(F.count(F.lit(1)), F.min("date"), F.max("date")).first()
     rid = F.col("row_id")
-    u_cat = uniform(seed, rid, "category")
-    cat_idx = None
-    acc = 0.0
-    for i, (_, w, _, _) in enumerate(MERCHANT_PROFILE):
-        acc += w / total
-        cond = u_cat < F.lit(acc) if i < len(MERCHANT_PROFILE) - 1 else F.lit(True)
-        cat_idx = F.when(cond, F.lit(i)) if cat_idx is None else cat_idx.when(cond, F.lit(i))
-    df = ids.withColumn("ci", cat_idx)
-    category = F.element_at(F.array(*[F.lit(c) for c, _, _, _ in MERCHANT_PROFILE]), F.col("ci") + 1)
-    merchants = F.element_at(F.array(*[F.array(*[F.lit(m) for m in names]) for _, _, _, names in MERCHANT_PROFILE]),
-                             F.col("ci") + 1)
-    lo = F.element_at(F.array(*[F.lit(float(r[0])) for _, _, r, _ in MERCHANT_PROFILE]), F.col("ci") + 1)
-    hi = F.element_at(F.array(*[F.lit(float(r[1])) for _, _, r, _ in MERCHANT_PROFILE]), F.col("ci") + 1)
-    merchant = F.element_at(merchants, (F.floor(uniform(seed, rid, "merchant") * F.size(merchants)) + 1).cast("int"))
-    amount = F.round(lo + (hi - lo) * uniform(seed, rid, "amount"), 2).cast("decimal(18,4)")
-    days = (end.date() - start.date()).days
-    date = F.lit(start).cast("timestamp_ntz") + F.make_interval(
-        days=F.floor(uniform(seed, rid, "day") * (days + 1)).cast("int"))
-    number = (F.lit(1000) + F.floor(uniform(seed, rid, "number") * 9000).cast("int")).cast("string")
-    extra = F.when(uniform(seed, rid, "extra") < 0.1, _pick(EXTRA_WORDS, uniform(seed, rid, "extra_word"))) \
-        .otherwise(F.lit(""))
-    return df.select(
-        F.lit("generated").alias("source_file"), rid.alias("txn_id"), date.alias("date"), amount.alias("amount"),
-        F.concat(merchant, F.lit(" #"), number, extra).alias("description"),
-        _pick(accounts, uniform(seed, rid, "account")).alias("account"), category.alias("category"))
+    draws = spark.range((size if n is None else n) if size else 0).withColumnRenamed("id", "row_id") \
+        .withColumn("pos", (F.floor(uniform(seed, rid, "row") * size) + 1).cast("long"))
+    limits = ledger.groupBy("category").agg(*[F.expr(f"percentile(cast(amount AS double), {p})").alias(name)
+                                              for name, p in (("low", 0.05), ("high", 0.95))])
+    amount = F.col("low") + (F.col("high") - F.col("low")) * uniform(seed, rid, "amount")
+    days = (last - first).days + 1 if size else 1
+    day = F.date_trunc("day", F.lit(first).cast("timestamp_ntz")).cast("timestamp_ntz") + F.make_interval(
+        days=F.floor(uniform(seed, rid, "day") * days).cast("int"))
+    return draws.join(ranked.select("pos", "description", "account", "category"), "pos").join(limits, "category").select(
+        F.lit("generated").alias("source_file"), rid.alias("txn_id"), day.alias("date"),
+        F.round(amount, 2).cast("decimal(18,4)").alias("amount"), "description", "account", "category")
 
 
 def inject_duplicates(ledger: DataFrame, rate: float = 0.1, seed: int = 42) -> DataFrame:

@@ -61,7 +61,7 @@ def custom_taxonomy_expr(description: Column, compiled: list[tuple]) -> Column:
             F.lit(c["min_conf"]).alias("min_conf"), hits.alias("hits"))))
     if not candidates:
         return F.struct(F.lit(UNCATEGORIZED).alias("category"), F.lit(0.0).alias("confidence"), F.lit(0).alias("hits"))
-    win = F.greatest(*candidates)
+    win = F.greatest(*candidates) if len(candidates) > 1 else candidates[0]
     ok = win.isNotNull() & (win["score"] >= win["min_conf"])
     return F.when(ok, F.struct(win["category"].alias("category"), win["score"].alias("confidence"),
                                win["hits"].alias("hits"))) \

@@ -193,7 +193,10 @@ def custom_taxonomy(spark, base_dir):
 
 
 def config_categorize(spark, base_dir):
-    return rl.config_categorize(_ingested(spark, base_dir), read_table(spark, base_dir, "custom_rules"))
+    """The whole rule engine; its description rules read the text as the statement gives it, before cleaning."""
+    _, sheets, rows = statement_tables(spark, base_dir)
+    ledger = lp.checkpointed(st.to_ledger(st.classify_rows(sheets, rows), F.col("description_cell").alias("raw_description")))
+    return rl.config_categorize(ledger, read_table(spark, base_dir, "custom_rules"), "raw_description")
 
 
 # --- card feed ---------------------------------------------------------------------

@@ -90,11 +90,10 @@ def run_process_ledger(spark: SparkSession, base_dir: str, out_dir: str) -> Data
     """
     started = time.monotonic()
     _, sheets, rows = statement_tables(spark, base_dir)
-    # Both outputs come from one classification; keep it for the second write.
-    classified = st.classify_rows(sheets, rows).persist()
+    # Both outputs come from one classification.
+    classified = checkpointed(st.classify_rows(sheets, rows))
     st.to_ledger(classified).write.mode("overwrite").parquet(f"{out_dir}/ledger")
     st.to_rejects(classified).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    classified.unpersist()
     ledger = spark.read.parquet(f"{out_dir}/ledger")
     result = fill_categories(process_ledger(ledger))
     result.write.mode("overwrite").parquet(f"{out_dir}/processed")

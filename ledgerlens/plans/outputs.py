@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import generate as gen
 from ledgerlens.operators import reports as rep
+from ledgerlens.operators.categorize import categorize_first_match, fill_categories
 from ledgerlens.plans import ledger as lp
 from ledgerlens.session import run_dir
 from ledgerlens.sinks import exports as ex
@@ -33,8 +34,8 @@ def text_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     reports = ex.text_reports(lp.processed(spark, base_dir))
     out = run_dir(spark, "text-reports")
     ex.write_text_reports(reports, out)
-    return spark.read.text(out).groupBy("source_file").agg(
-        F.concat_ws("\n", F.collect_list("value")).alias("report"))
+    # One file per report, read whole; the writer ends it with a line break.
+    return spark.read.text(out, wholetext=True).select("source_file", F.regexp_replace("value", r"\n\z", "").alias("report"))
 
 
 REPORTS = {
@@ -53,8 +54,8 @@ REPORTS = {
 def report_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every report output from one processed ledger, materialized once and reused.
 
-    Writes each table, the duplicate and unique lists, the CSV and JSON exports
-    and the text reports under one run folder; returns (output, rows, path).
+    Writes each table, the duplicate and unique lists, the CSV, JSON and workbook
+    exports and the text reports under one run folder; returns (output, rows, path).
     """
     out = run_dir(spark, "reports")
     ledger = spark.read.parquet(_write(lp.processed(spark, base_dir), f"{out}/ledger"))
@@ -65,11 +66,15 @@ def report_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     written.append(("unique", _write(ledger.filter(~F.col("is_duplicate")), f"{out}/unique")))
     ex.export_csv(ledger, f"{out}/export_csv")
     written.append(("export_csv", f"{out}/export_csv"))
+    _, sheets, rows = statement_tables(spark, base_dir)
+    ex.export_json(ledger, st.raw_cells_map(sheets, rows), f"{out}/export_json")
+    written.append(("export_json", f"{out}/export_json/records"))
+    written.append(("export_workbooks", _write(ex.export_workbooks(ledger, f"{out}/workbooks"), f"{out}/export_workbooks")))
     ex.write_text_reports(ex.text_reports(ledger), f"{out}/text_reports")
     written.append(("text_reports", f"{out}/text_reports"))
     rows = []
     for name, path in written:
-        fmt = "csv" if name == "export_csv" else ("text" if name == "text_reports" else "parquet")
+        fmt = {"export_csv": "csv", "export_json": "json", "text_reports": "text"}.get(name, "parquet")
         reader = spark.read.option("header", "true") if fmt == "csv" else spark.read
         rows.append((name, reader.format(fmt).load(path).count(), path))
     return spark.createDataFrame(rows, "output string, rows long, path string")
@@ -89,16 +94,7 @@ def stream_statements(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def generate_ledger(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
     """A labelled synthetic ledger as large as the inbox's ledger, over the same dates."""
-    ledger = lp.ingest(spark, base_dir)
-    stats = ledger.agg(F.count(F.lit(1)).alias("n"), F.min("date").alias("lo"), F.max("date").alias("hi")).first()
-    if not stats["n"]:
-        return gen.generate_ledger(spark, 0, _epoch(), _epoch(), seed)
-    return gen.generate_ledger(spark, stats["n"], stats["lo"], stats["hi"], seed)
-
-
-def _epoch():
-    import datetime as dt
-    return dt.datetime(1970, 1, 1)
+    return gen.generate_ledger(fill_categories(categorize_first_match(lp.ingest(spark, base_dir))), seed=seed)
 
 
 def inject_duplicates(spark: SparkSession, base_dir: str, rate: float = 0.1, seed: int = 42) -> DataFrame:

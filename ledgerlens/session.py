@@ -48,7 +48,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
-    if not path and _fallback_checkpoint_dir:
+    if not path and _fallback_checkpoint_dir and spark.sparkContext.master.partition("[")[0] == "local":
         path = _fallback_checkpoint_dir
         spark.conf.set("spark.checkpoint.dir", path)
     if not path:

@@ -121,8 +121,8 @@ def classify_rows(sheets: DataFrame, rows: DataFrame) -> DataFrame:
             .withColumn("reason", reason))
 
 
-def to_ledger(classified: DataFrame) -> DataFrame:
-    """Kept rows in the ledger schema."""
+def to_ledger(classified: DataFrame, *more: Column) -> DataFrame:
+    """Kept rows in the ledger schema, with further columns of the mapped rows if asked for."""
     return (classified.filter(F.col("reason").isNull())
             .select(F.col("file_path").alias("source_file"),
                     (F.col("sheet_idx").cast("bigint") * F.lit(1 << 32) + F.col("row_idx")).alias("txn_id"),
@@ -130,7 +130,7 @@ def to_ledger(classified: DataFrame) -> DataFrame:
                     F.col("amount"),
                     F.coalesce(clean_description(F.col("description_cell")), F.lit("")).alias("description"),
                     F.col("sheet_name").alias("account"),
-                    F.col("sheet_name").alias("source_sheet")))
+                    F.col("sheet_name").alias("source_sheet"), *more))
 
 
 def to_rejects(classified: DataFrame) -> DataFrame:

@@ -13,34 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import card_feed as cf
 from ledgerlens.streaming.card_ledger import CardLedgerStore
+from ledgerlens.tables import table_stream
 
-FEED_FILE = "card_feed.parquet"
 
-
-def feed_stream(spark: SparkSession, inbox: str, file_glob: str = FEED_FILE, max_files: int | None = None) -> DataFrame:
-    """The card feed files in ``inbox`` as a stream."""
-    schema = spark.read.parquet(f"{inbox.rstrip('/')}/{file_glob}").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(inbox)
-
-
-def stream_categorize_feed(spark: SparkSession, inbox: str, out_dir: str, checkpoint: str,
-                           file_glob: str = FEED_FILE) -> DataFrame:
+def stream_categorize_feed(spark: SparkSession, inbox: str, out_dir: str, checkpoint: str) -> DataFrame:
     """Run the categorizing stream until the available input is consumed; return the output table."""
-    q = (cf.stream_categorize(feed_stream(spark, inbox, file_glob))
+    q = (cf.stream_categorize(table_stream(spark, inbox, "card_feed"))
          .writeStream.format("parquet").option("checkpointLocation", checkpoint)
          .outputMode("append").trigger(availableNow=True).start(out_dir))
     q.awaitTermination()
     return spark.read.parquet(out_dir)
 
 
-def stream_card_ledger(spark: SparkSession, inbox: str, store_dir: str, checkpoint: str,
-                       file_glob: str = FEED_FILE) -> DataFrame:
+def stream_card_ledger(spark: SparkSession, inbox: str, store_dir: str, checkpoint: str) -> DataFrame:
     """Merge every feed micro-batch into the store; return the current state."""
     store = CardLedgerStore(spark, store_dir)
-    q = (feed_stream(spark, inbox, file_glob).writeStream
+    q = (table_stream(spark, inbox, "card_feed").writeStream
          .foreachBatch(lambda batch, _epoch: store.merge(batch))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()

@@ -50,8 +50,9 @@ class CardLedgerStore:
     def merge(self, batch: DataFrame) -> None:
         versions = self._versions()
         nxt = (versions[-1] + 1) if versions else 0
+        # A snapshot without its success mark was cut short and is written anew.
         merged = cf.merge_versions(self.state(), cf.card_versions(batch))
-        merged.write.parquet(f"{self.root}/v{nxt:05d}")
+        merged.write.mode("overwrite").parquet(f"{self.root}/v{nxt:05d}")
 
     def current(self) -> DataFrame:
         return cf.current_view(self.state())

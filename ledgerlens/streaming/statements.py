@@ -1,12 +1,12 @@
-"""Watch the statement inbox and process each newly listed file.
-
-The file listing is read as a stream; each micro-batch runs the batch ledger
-job on the files it lists (their sheets and rows are read for just those
-files) and writes its output under ``batch_id=<n>``, replacing any earlier
-attempt of the same batch. The checkpoint records which listings were
-consumed, so a restarted query continues where it stopped, and because
-matching and group numbers never span files, a file's rows do not depend on
-which batch brought it.
+"""Watch the statement inbox and process each file whose data arrives.
+
+The listing, the sheets and the rows are all read as streams, since a file's
+sheets and rows may arrive after its listing. Each micro-batch runs the batch
+ledger job on every file that it touches, over all of that file's data so far,
+and writes the output under ``batch_id=<n>``, replacing any earlier attempt of
+the same batch. A file's newest batch holds its result. Matching and group
+numbers never span files, so a file's rows do not depend on which batch brought
+them, and the checkpoint lets a restarted query continue where it stopped.
 """
 
 from __future__ import annotations
@@ -18,35 +18,39 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators.categorize import fill_categories
 from ledgerlens.plans import ledger as lp
+from ledgerlens.session import staged
 from ledgerlens.sources import files as fl
 from ledgerlens.sources import statements as st
-from ledgerlens.tables import read_table
+from ledgerlens.tables import STATEMENT_TABLES, statement_tables, table_stream
 
-LISTING_FILE = "statement_files.parquet"
 
-
-def process_batch(spark: SparkSession, inbox: str, listed: DataFrame, out_dir: str, batch_id: int) -> None:
-    """Process the files of one listing batch and record their outcome."""
+def process_batch(spark: SparkSession, inbox: str, touched: DataFrame, out_dir: str, batch_id: int) -> None:
+    """Process the files named in ``touched`` and record their outcome."""
     started = time.monotonic()
-    names = listed.select("file_path").distinct()
-    sheets = read_table(spark, inbox, "statement_sheets").join(names, "file_path", "left_semi")
-    rows = read_table(spark, inbox, "statement_rows").join(names, "file_path", "left_semi")
-    ledger = lp.checkpointed(st.ingest_statements(sheets, rows))
-    processed = fill_categories(lp.process_ledger(ledger))
+    names = staged(touched.select("file_path").distinct())
+    listed, sheets, rows = (t.join(names, "file_path", "left_semi") for t in statement_tables(spark, inbox))
+    processed = fill_categories(lp.process_ledger(staged(st.ingest_statements(sheets, rows))))
     processed.write.mode("overwrite").parquet(f"{out_dir}/ledger/batch_id={batch_id}")
     done = spark.read.parquet(f"{out_dir}/ledger/batch_id={batch_id}")
     manifest = fl.ingest_manifest(listed, sheets, done).withColumn(
         "elapsed_seconds", F.lit(time.monotonic() - started))
     manifest.write.mode("overwrite").parquet(f"{out_dir}/manifest/batch_id={batch_id}")
+    names.write.mode("overwrite").parquet(f"{out_dir}/touched/batch_id={batch_id}")
+
+
+def current_ledger(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The processed rows of every file, from the newest batch that touched it."""
+    newest = spark.read.parquet(f"{out_dir}/touched").groupBy(F.col("file_path").alias("source_file")) \
+        .agg(F.max("batch_id").alias("batch_id"))
+    ledger = spark.read.parquet(f"{out_dir}/ledger")
+    return ledger.join(newest, ["source_file", "batch_id"], "left_semi").drop("batch_id")
 
 
-def stream_statements(spark: SparkSession, inbox: str, out_dir: str, checkpoint: str,
-                      listing_glob: str = LISTING_FILE) -> DataFrame:
-    """Run the inbox stream until the available listings are consumed; return the processed ledger."""
-    schema = spark.read.parquet(f"{inbox.rstrip('/')}/{listing_glob}").schema
-    listing = spark.readStream.schema(schema).option("pathGlobFilter", listing_glob).parquet(inbox)
-    q = (listing.writeStream
+def stream_statements(spark: SparkSession, inbox: str, out_dir: str, checkpoint: str) -> DataFrame:
+    """Run the inbox stream until the available files are consumed; return the processed ledger."""
+    listed, sheets, rows = (table_stream(spark, inbox, name).select("file_path") for name in STATEMENT_TABLES)
+    q = (listed.union(sheets).union(rows).writeStream
          .foreachBatch(lambda batch, batch_id: process_batch(spark, inbox, batch, out_dir, batch_id))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
-    return spark.read.parquet(f"{out_dir}/ledger").drop("batch_id")
+    return current_ledger(spark, out_dir)

@@ -14,6 +14,16 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
+def table_stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """The same table as a stream of its files, whether it is one file or a folder of parts."""
+    path = f"{base_dir.rstrip('/')}/{name}.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if at.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(at).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
+
+
 def statement_tables(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The file listing, the sheet headers and the sheet rows."""
     return tuple(read_table(spark, base_dir, n) for n in STATEMENT_TABLES)
