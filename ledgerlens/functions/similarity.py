@@ -127,6 +127,28 @@ def fuzzy_parts_udf(left: pd.Series, right: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["token_sort", "partial", "plain"], dtype="int32")
 
 
+def similar(a: str, b: str, threshold: float) -> bool:
+    """Whether the fuzzy similarity of two match keys reaches ``threshold``.
+
+    The partial ratio costs most, so it is left out where even 100 would not do.
+    """
+    whole = ratio(a, b)
+    if (0.4 * 100 + 0.4 * 100 + 0.2 * whole) / 100 < threshold:
+        return False
+    tokens = token_sort_ratio(a, b)
+    if (0.4 * tokens + 0.4 * 100 + 0.2 * whole) / 100 < threshold:
+        return False
+    return (0.4 * tokens + 0.4 * partial_ratio(a, b) + 0.2 * whole) / 100 >= threshold
+
+
+def similar_udf(threshold: float):
+    """``similar`` as a boolean column function."""
+    @F.pandas_udf("boolean")
+    def check(left: pd.Series, right: pd.Series) -> pd.Series:
+        return pd.Series([similar(x, y, threshold) for x, y in zip(left, right)], dtype="bool")
+    return check
+
+
 def fuzzy_similarity(parts: Column) -> Column:
     """(0.4 * token_sort + 0.4 * partial + 0.2 * ratio) / 100, in doubles."""
     return (F.lit(0.4) * parts["token_sort"].cast("double") + F.lit(0.4) * parts["partial"].cast("double")

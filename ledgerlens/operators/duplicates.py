@@ -1,6 +1,6 @@
-"""Near-duplicate detection: candidate pairs, pair scores and greedy groups.
+"""Near-duplicate pairs: candidates and their scores.
 
-Pairs. Two rows of one scope are candidates when the later one is at most
+Two rows of one scope are candidates when the later one is at most
 ``window_days`` after the earlier one and their signed amounts differ by at
 most ``tolerance``. Written directly this is a theta self-join, which Spark
 plans as a Cartesian product. Instead each row gets a time bucket (width
@@ -9,37 +9,21 @@ is expanded to its own and the next time bucket and the three neighbouring
 amount buckets, and the two sides meet in an equi-join on
 (scope, time bucket, amount bucket), after which the exact predicates apply.
 The later row has one key, so each pair appears exactly once.
-
-Groups. The walk in ledger order makes an unclaimed row with a later match an
-anchor, which claims all its later matches (the last claiming anchor wins).
-Whether a row is an anchor depends on earlier rows, but only on rows at most
-``window_days`` earlier. The timeline of each scope is cut into segments of
-``segment_days`` (>= window_days); each segment is walked in its own task,
-given the set of its rows that the previous segment's anchors claim. That set
-is first assumed empty and then corrected from the previous segment's actual
-claims until nothing changes. Because the first segment never has incoming
-claims, every pass fixes at least one more segment, and the fixed point is
-exactly the sequential walk. Intermediate results are checkpointed, so no
-lineage grows across passes and no scope is ever collected into one task.
 """
 
 from __future__ import annotations
 
 from decimal import Decimal
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.window import Window
 
-from ledgerlens.session import ship_package, staged
+from ledgerlens.session import ship_package
 from ledgerlens.functions.similarity import fuzzy_parts_udf, fuzzy_similarity, strict_similarity
 
 WINDOW_DAYS = 5
 AMOUNT_TOLERANCE = Decimal("0.01")
 SIMILARITY_THRESHOLD = 0.85
-SEGMENT_DAYS = 30
 MICROS_PER_DAY = 86_400_000_000
 EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
@@ -49,15 +33,17 @@ def epoch_micros(ts: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", F.expr(EPOCH), ts)
 
 
+def amount_bucket(amount: Column, tolerance: Decimal) -> Column:
+    """Number of the amount's bucket; amounts within ``tolerance`` lie in the same or adjoining ones."""
+    return F.floor(amount / F.lit(tolerance)).cast("bigint") if tolerance > 0 else amount
+
+
 def _bucketed(df: DataFrame, scope: list[str], window_days: int, tolerance: Decimal) -> DataFrame:
     width = window_days * MICROS_PER_DAY
     tb = F.expr(f"us div {width}")
-    if tolerance > 0:
-        ab = F.floor(F.col("amount") / F.lit(tolerance)).cast("bigint")
-    else:
-        ab = F.col("amount")
     return (df.withColumn("us", epoch_micros(F.col("date")))
-            .select(*scope, "id", "date", "amount", tb.cast("bigint").alias("tb"), ab.alias("ab")))
+            .select(*scope, "id", "date", "amount", tb.cast("bigint").alias("tb"),
+                    amount_bucket(F.col("amount"), tolerance).alias("ab")))
 
 
 def candidate_pairs(rows: DataFrame, scope: list[str], *, window_days: int = WINDOW_DAYS,
@@ -134,173 +120,6 @@ def match_pairs(scored: DataFrame, threshold: float = SIMILARITY_THRESHOLD) -> D
     return scored.filter(F.col("similarity") >= F.lit(threshold))
 
 
-# --- greedy groups ---------------------------------------------------------
-
-_WALK_SCHEMA = T.StructType([
-    T.StructField("seg", T.LongType()),
-    T.StructField("node", T.LongType()),
-    T.StructField("node_seg", T.LongType()),
-    T.StructField("kind", T.StringType()),
-    T.StructField("by_us", T.LongType()),
-    T.StructField("by_id", T.LongType()),
-])
-
-
-def _walk_segment(seg: int, edges: pd.DataFrame, claimed: set) -> dict:
-    """Walk one segment's edges in ledger order, given the rows claimed from before."""
-    out = {"seg": [], "node": [], "node_seg": [], "kind": [], "by_us": [], "by_id": []}
-    l_us = edges["l_us"].to_numpy()
-    l_id = edges["left_id"].to_numpy()
-    r_id = edges["right_id"].to_numpy()
-    r_seg = edges["r_seg"].to_numpy()
-    n = len(edges)
-    i = 0
-    while i < n:
-        j = i
-        while j < n and l_id[j] == l_id[i]:
-            j += 1
-        u = int(l_id[i])
-        if u not in claimed:
-            anchor_us = int(l_us[i])
-            out["seg"].append(seg); out["node"].append(u); out["node_seg"].append(seg)
-            out["kind"].append("anchor"); out["by_us"].append(anchor_us); out["by_id"].append(u)
-            for k in range(i, j):
-                v = int(r_id[k])
-                claimed.add(v)
-                out["seg"].append(seg); out["node"].append(v); out["node_seg"].append(int(r_seg[k]))
-                out["kind"].append("claim"); out["by_us"].append(anchor_us); out["by_id"].append(u)
-        i = j
-    return out
-
-
-def _walk_partitions(scope: list[str]):
-    """mapInPandas body: rows arrive clustered and sorted by (scope, seg).
-
-    Segments are buffered one at a time as the Arrow batches stream past, so a
-    task holds a single segment in memory, never its whole partition.
-    """
-    cols = [*scope, "seg", "node", "node_seg", "kind", "by_us", "by_id"]
-    keys = [*scope, "seg"]
-
-    def walk(group: pd.DataFrame):
-        key = tuple(group.iloc[0][k] for k in keys)
-        claimed = set(group.loc[group["is_claim"], "right_id"].tolist())
-        edges = group[~group["is_claim"]].sort_values(["l_us", "left_id", "r_us", "right_id"], kind="mergesort")
-        out = _walk_segment(int(key[-1]), edges, claimed)
-        if not out["node"]:
-            return None
-        frame = pd.DataFrame(out)
-        for i, c in enumerate(scope):
-            frame.insert(i, c, key[i])
-        return frame[cols]
-
-    def run(batches):
-        pending = None
-        for batch in batches:
-            if batch.empty:
-                continue
-            if pending is not None:
-                batch = pd.concat([pending, batch], ignore_index=True)
-            k = batch[keys]
-            # Rows arrive sorted by segment key: a new segment starts where the key changes.
-            segment = (~(k == k.shift()).all(axis=1)).cumsum().to_numpy()
-            last = segment[-1]
-            done = batch[segment != last]
-            pending = batch[segment == last].reset_index(drop=True)
-            if not done.empty:
-                for _, group in done.groupby(segment[segment != last], sort=False):
-                    frame = walk(group.reset_index(drop=True))
-                    if frame is not None:
-                        yield frame
-        if pending is not None and not pending.empty:
-            frame = walk(pending)
-            if frame is not None:
-                yield frame
-    return run
-
-
-def _checkpointed(df: DataFrame) -> DataFrame:
-    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
-
-    This cuts the lineage like ``checkpoint()`` does, survives the loss of any
-    executor, and keeps the data columnar.
-    """
-    return staged(df)
-
-
-def greedy_groups(edges: DataFrame, rows: DataFrame, scope: list[str], *,
-                  segment_days: int = SEGMENT_DAYS, window_days: int = WINDOW_DAYS) -> DataFrame:
-    """(scope..., id, duplicate_group, role) for every row in a greedy group.
-
-    ``edges`` holds (scope..., left_id, right_id) match edges with left before
-    right in ledger order (date, id), and the epoch microseconds of both dates
-    (``l_us``, ``r_us``) when known; otherwise ``rows`` gives each id its ``date``.
-    """
-    if segment_days < window_days:
-        raise ValueError("segment_days must be at least window_days")
-    seg_us = segment_days * MICROS_PER_DAY
-    ship_package(edges.sparkSession)
-    if "l_us" in edges.columns and "r_us" in edges.columns:
-        e = edges.select(*scope, "left_id", "right_id", "l_us", "r_us")
-    else:
-        order = rows.select(*scope, "id", epoch_micros(F.col("date")).alias("us"))
-        e = (edges.select(*scope, "left_id", "right_id")
-             .join(order.withColumnRenamed("id", "left_id").withColumnRenamed("us", "l_us"), [*scope, "left_id"])
-             .join(order.withColumnRenamed("id", "right_id").withColumnRenamed("us", "r_us"), [*scope, "right_id"]))
-    e = (e
-         .withColumn("seg", F.expr(f"l_us div {seg_us}").cast("bigint"))
-         .withColumn("r_seg", F.expr(f"r_us div {seg_us}").cast("bigint")))
-    e = _checkpointed(e)
-    schema = T.StructType([*[e.schema[c] for c in scope], *_WALK_SCHEMA.fields])
-    spark = edges.sparkSession
-    incoming = spark.createDataFrame([], T.StructType([*[e.schema[c] for c in scope],
-                                                       T.StructField("seg", T.LongType()),
-                                                       T.StructField("node", T.LongType())]))
-    edge_rows = e.select(*scope, "seg", "left_id", "right_id", "l_us", "r_us", "r_seg", F.lit(False).alias("is_claim"))
-    result = None
-    # Each pass settles at least the earliest segment that is still open, so the passes end.
-    while True:
-        claims_in = incoming.select(*scope, "seg", F.lit(None).cast("bigint").alias("left_id"),
-                                    F.col("node").alias("right_id"), F.lit(None).cast("bigint").alias("l_us"),
-                                    F.lit(None).cast("bigint").alias("r_us"), F.lit(None).cast("bigint").alias("r_seg"),
-                                    F.lit(True).alias("is_claim"))
-        # Each segment lands whole in one partition, sorted, and is walked there.
-        work = (edge_rows.unionByName(claims_in)
-                .repartition(*scope, "seg")
-                .sortWithinPartitions(*scope, "seg"))
-        result = _checkpointed(work.mapInPandas(_walk_partitions(scope), schema))
-        # Claims crossing into a later segment; read from the written result, so lineage stays short.
-        nxt = (result.filter((F.col("kind") == "claim") & (F.col("node_seg") > F.col("seg")))
-               .select(*scope, F.col("node_seg").alias("seg"), "node").distinct())
-        claim_key = [*scope, "seg", "node"]
-        changed = (nxt.withColumn("_new", F.lit(True))
-                   .join(incoming.withColumn("_old", F.lit(True)), claim_key, "full_outer")
-                   .filter(F.col("_new").isNull() | F.col("_old").isNull())
-                   .limit(1).count())
-        incoming = nxt
-        if changed == 0:
-            break
-
-    anchors = result.filter(F.col("kind") == "anchor").select(*scope, "seg", F.col("node").alias("id"),
-                                                              F.col("by_us").alias("us"))
-    per_seg = anchors.groupBy(*scope, "seg").agg(F.count(F.lit(1)).alias("n"))
-    offsets = per_seg.withColumn(
-        "offset", F.sum("n").over(Window.partitionBy(*scope).orderBy("seg")
-                                  .rowsBetween(Window.unboundedPreceding, -1))).fillna(0, ["offset"])
-    numbered = (anchors.join(offsets.select(*scope, "seg", "offset"), [*scope, "seg"])
-                .withColumn("rn", F.row_number().over(Window.partitionBy(*scope, "seg").orderBy("us", "id")))
-                .select(*scope, F.col("id").alias("anchor_id"),
-                        (F.col("offset") + F.col("rn") - 1).cast("bigint").alias("duplicate_group")))
-    claims = (result.filter(F.col("kind") == "claim")
-              .groupBy(*scope, F.col("node").alias("id"))
-              .agg(F.max(F.struct("by_us", "by_id")).alias("by"))
-              .select(*scope, "id", F.col("by.by_id").alias("anchor_id")))
-    members = claims.join(numbered, [*scope, "anchor_id"]).select(*scope, "id", "duplicate_group",
-                                                                  F.lit("member").alias("role"))
-    heads = numbered.select(*scope, F.col("anchor_id").alias("id"), "duplicate_group", F.lit("anchor").alias("role"))
-    return heads.unionByName(members)
-
-
 def mark_duplicates(ledger: DataFrame, groups: DataFrame, scope: list[str], id_col: str) -> DataFrame:
     """Ledger with is_duplicate and duplicate_group; no rows are removed."""
     g = groups.select(*scope, F.col("id").alias(id_col), "duplicate_group")

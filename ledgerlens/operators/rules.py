@@ -1,8 +1,9 @@
 """Configured rule engine: custom taxonomies, amount, calendar and description rules.
 
-User rule tables are configuration, so they are read once on the driver, after
-a size check, and compiled into one projection of built-in expressions:
-categorizing the ledger then needs no join and no shuffle.
+User rules are matched against distinct descriptions, not rows, by one plan for
+rule tables of every size. Keywords meet descriptions in an equi-join on the
+keyword's first characters. Patterns cannot be looked up, so every description
+tries them all, block by block.
 """
 
 from __future__ import annotations
@@ -11,68 +12,64 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.taxonomy import UNCATEGORIZED
+from ledgerlens.session import small_enough
 
-MAX_RULES = 10_000
 MIN_CONFIDENCE = 0.3
-
-
-def load_rules(rules: DataFrame) -> list[tuple]:
-    """Distinct (category, kind, rule_value) rules with category priority and minimum confidence."""
-    n = rules.count()
-    if n > MAX_RULES:
-        raise ValueError(f"rule table has {n} rows; at most {MAX_RULES} can be compiled")
-    distinct = rules.groupBy("category", "kind", "rule_value").agg(F.min("priority").alias("priority"))
-    cats = rules.groupBy("category").agg(F.min("priority").alias("cat_priority"),
-                                         F.max("min_confidence").alias("min_conf"))
-    rows = distinct.join(cats, "category").orderBy("cat_priority", "category", "kind", "rule_value").collect()
-    return [(r["category"], r["kind"], r["rule_value"], r["cat_priority"], r["min_conf"]) for r in rows]
-
-
-def custom_taxonomy_expr(description: Column, compiled: list[tuple]) -> Column:
-    """struct(category, confidence, hits) from compiled user rules."""
-    t = F.lower(description)
-    by_cat: dict[str, dict] = {}
-    for category, kind, value, priority, min_conf in compiled:
-        c = by_cat.setdefault(category, {"priority": priority, "min_conf": min_conf, "hits": [], "starts": []})
-        if kind == "keyword":
-            kw = (value or "").strip().lower()
-            if not kw:
-                continue
-            c["hits"].append(t.contains(kw))
-            c["starts"].append(t.startswith(kw))
-        else:
-            c["hits"].append(t.rlike(value))
-    name_rank = {name: i for i, name in enumerate(sorted(by_cat))}
-    candidates = []
-    for category, c in by_cat.items():
-        if not c["hits"]:
-            continue
-        hits = sum((h.cast("int") for h in c["hits"]), F.lit(0))
-        starts = None
-        for s in c["starts"]:
-            starts = s if starts is None else (starts | s)
-        bonus = F.when(starts, F.lit(0.2)).otherwise(F.lit(0.0)) if starts is not None else F.lit(0.0)
-        score = F.least(F.lit(0.95), F.lit(0.6) + F.lit(0.1) * hits.cast("double") + bonus)
-        # Ordered so that the greatest struct has the highest score, then the
-        # lowest priority, then the smallest category name.
-        candidates.append(F.when(hits > 0, F.struct(
-            score.alias("score"), F.lit(-c["priority"]).alias("neg_priority"),
-            F.lit(-name_rank[category]).alias("neg_name"), F.lit(category).alias("category"),
-            F.lit(c["min_conf"]).alias("min_conf"), hits.alias("hits"))))
-    if not candidates:
-        return F.struct(F.lit(UNCATEGORIZED).alias("category"), F.lit(0.0).alias("confidence"), F.lit(0).alias("hits"))
-    win = F.greatest(*candidates) if len(candidates) > 1 else candidates[0]
-    ok = win.isNotNull() & (win["score"] >= win["min_conf"])
-    return F.when(ok, F.struct(win["category"].alias("category"), win["score"].alias("confidence"),
-                               win["hits"].alias("hits"))) \
-        .otherwise(F.struct(F.lit(UNCATEGORIZED).alias("category"), F.lit(0.0).alias("confidence"),
-                            F.coalesce(win["hits"], F.lit(0)).alias("hits")))
+KEY_LENGTH = 4
+PATTERNS_PER_BLOCK = 200
+
+
+def _keyword_hits(texts: DataFrame, rules: DataFrame) -> DataFrame:
+    """(description, category, starts) of each keyword found in a description."""
+    keyword = F.lower(F.trim(F.col("rule_value"), F.lit(" \t\r\n")))
+    keywords = small_enough(rules.filter(F.col("kind") == "keyword").select("category", keyword.alias("keyword"))
+                            .filter(F.col("keyword") != "")
+                            .withColumn("piece", F.substring("keyword", 1, KEY_LENGTH)))
+    places = F.filter(F.sequence(F.lit(1), F.length("text") + 1), lambda i: i <= F.length("text"))
+    pieces = F.flatten(F.transform(places, lambda i: F.array(*[F.substring(F.col("text"), i, F.lit(n))
+                                                               for n in range(1, KEY_LENGTH + 1)])))
+    return (texts.withColumn("piece", F.explode(F.array_distinct(pieces))).join(keywords, "piece")
+            .filter(F.col("text").contains(F.col("keyword")))
+            .select("description", "category", F.col("text").startswith(F.col("keyword")).alias("starts")))
+
+
+def _pattern_hits(texts: DataFrame, rules: DataFrame) -> DataFrame:
+    """(description, category, starts) of each regular expression found in a description."""
+    patterns = rules.filter((F.col("kind") != "keyword") & F.col("rule_value").isNotNull())
+    blocks = patterns.count() // PATTERNS_PER_BLOCK + 1
+    block = F.pmod(F.xxhash64("category", "rule_value"), F.lit(blocks)).alias("block")
+    grouped = small_enough(patterns.groupBy(block).agg(F.collect_list(F.struct("category", "rule_value")).alias("rules")))
+    found = F.filter("rules", lambda r: F.regexp_like(F.col("text"), r["rule_value"]))
+    return (texts.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
+            .join(grouped, "block").select("description", F.explode(found).alias("rule"))
+            .select("description", "rule.category", F.lit(False).alias("starts")))
+
+
+def taxonomy_verdicts(ledger: DataFrame, rules: DataFrame) -> DataFrame:
+    """(description, category, confidence, hits) of each distinct description that a rule hits."""
+    texts = ledger.select("description").dropna().distinct().withColumn("text", F.lower("description"))
+    distinct = rules.select("category", "kind", "rule_value").distinct()
+    categories = rules.groupBy("category").agg(F.min("priority").alias("priority"),
+                                               F.max("min_confidence").alias("min_confidence"))
+    hits = _keyword_hits(texts, distinct).unionByName(_pattern_hits(texts, distinct)) \
+        .groupBy("description", "category").agg(F.count(F.lit(1)).cast("int").alias("hits"), F.max("starts").alias("starts"))
+    bonus = F.when(F.col("starts"), F.lit(0.2)).otherwise(F.lit(0.0))
+    score = F.least(F.lit(0.95), F.lit(0.6) + F.lit(0.1) * F.col("hits").cast("double") + bonus)
+    # The smallest struct has the highest score, then the lowest priority, then the first name.
+    best = (hits.join(categories, "category")
+            .groupBy("description").agg(F.min(F.struct((-score).alias("minus_score"), "priority", "category",
+                                                       "min_confidence", "hits")).alias("best")))
+    sure = -F.col("best.minus_score") >= F.col("best.min_confidence")
+    return best.select("description", F.when(sure, F.col("best.category")).otherwise(F.lit(UNCATEGORIZED)).alias("category"),
+                       F.when(sure, -F.col("best.minus_score")).otherwise(F.lit(0.0)).alias("confidence"),
+                       F.col("best.hits").alias("hits"))
 
 
 def custom_taxonomy(ledger: DataFrame, rules: DataFrame) -> DataFrame:
-    r = custom_taxonomy_expr(F.col("description"), load_rules(rules))
-    return ledger.select("*", r["category"].alias("category"), r["confidence"].alias("confidence"),
-                         r["hits"].cast("int").alias("hits"))
+    """The ledger with category, confidence and number of hits by the user's rules."""
+    return ledger.join(taxonomy_verdicts(ledger, rules), "description", "left").select(
+        *[ledger[c] for c in ledger.columns], F.coalesce("category", F.lit(UNCATEGORIZED)).alias("category"),
+        F.coalesce("confidence", F.lit(0.0)).alias("confidence"), F.coalesce("hits", F.lit(0)).alias("hits"))
 
 
 def amount_rule(amount: Column) -> tuple[Column, Column, Column]:
@@ -130,9 +127,11 @@ def config_categorize(ledger: DataFrame, rules: DataFrame, raw_description: str
     then category, calendar and round-amount boosts, capped at 1, and a minimum confidence."""
     from ledgerlens.operators.card_feed import description_rule
     d_cat, d_conf = description_rule(F.col(raw_description))
-    tax = custom_taxonomy_expr(F.col("description"), load_rules(rules))
+    verdicts = taxonomy_verdicts(ledger, rules).select("description", F.struct("category", "confidence").alias("taxonomy"))
+    ledger = ledger.join(verdicts, "description", "left")
+    tax = F.col("taxonomy")
     a_cat, a_conf, round_boost = amount_rule(F.col("amount"))
-    use_tax = tax["category"] != F.lit(UNCATEGORIZED)
+    use_tax = F.coalesce(tax["category"] != F.lit(UNCATEGORIZED), F.lit(False))
     category = F.coalesce(d_cat, F.when(use_tax, tax["category"]), a_cat, F.lit(UNCATEGORIZED))
     base = F.coalesce(d_conf, F.when(use_tax, tax["confidence"]), a_conf, F.lit(0.0))
     source = (F.when(d_cat.isNotNull(), F.lit("description")).when(use_tax, F.lit("taxonomy"))

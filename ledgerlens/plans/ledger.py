@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.text import match_key
 from ledgerlens.operators import duplicates as dup
 from ledgerlens.operators.categorize import categorize_first_match, fill_categories
+from ledgerlens.operators.greedy_groups import SEGMENT_DAYS, greedy_groups
 from ledgerlens.operators.reports import summary_net
+from ledgerlens.session import staged
 from ledgerlens.sources import statements as st
 from ledgerlens.tables import statement_tables
 
@@ -26,15 +28,22 @@ FILE_SCOPE = ["source_file"]
 
 @dataclass(frozen=True)
 class DuplicateParams:
+    """How rows match: at most ``window_days`` (1 to 30) apart, amounts within ``tolerance``,
+    similarity at least ``threshold`` (0 to 1)."""
+
     window_days: int = dup.WINDOW_DAYS
     tolerance: Decimal = dup.AMOUNT_TOLERANCE
     threshold: float = dup.SIMILARITY_THRESHOLD
-    segment_days: int = dup.SEGMENT_DAYS
+    segment_days: int = SEGMENT_DAYS
+
+    def __post_init__(self):
+        if not (1 <= self.window_days <= 30 and self.tolerance >= 0 and 0 <= self.threshold <= 1):
+            raise ValueError(f"duplicate parameters out of bounds: {self}")
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the shared checkpoint folder, cutting its lineage."""
-    return dup._checkpointed(df)
+    return staged(df)
 
 
 def ingest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -60,10 +69,8 @@ def pair_tables(rows: DataFrame, scope=FILE_SCOPE, params: DuplicateParams = Dup
 
 def duplicate_groups(rows: DataFrame, scope=FILE_SCOPE, params: DuplicateParams = DuplicateParams()) -> DataFrame:
     """(scope..., id, duplicate_group, role) of every row in a greedy group."""
-    _, scored = pair_tables(rows, scope, params)
-    edges = dup.match_pairs(scored, params.threshold)
-    return dup.greedy_groups(edges, rows, scope, segment_days=params.segment_days,
-                             window_days=params.window_days)
+    return greedy_groups(rows, scope, window_days=params.window_days, tolerance=params.tolerance,
+                         threshold=params.threshold, segment_days=params.segment_days)
 
 
 def process_ledger(ledger: DataFrame, params: DuplicateParams = DuplicateParams()) -> DataFrame:

@@ -109,3 +109,19 @@ def test_candidate_pairs_have_no_cartesian_product(spark):
     pairs = dup.candidate_pairs(lp.match_rows(df), ["source_file"])
     plan = pairs._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_thousands_of_equal_charges_in_one_window(spark):
+    # Pairs of rows would number 200 million here.
+    rows = spark.range(20_000).selectExpr(
+        "'f' AS source_file", "id AS txn_id", "timestamp_ntz'2024-01-01' + make_interval(0, 0, 0, 0, 0, 0, id) AS date",
+        "CAST(9.99 AS DECIMAL(18,4)) AS amount", "'TOLL ROAD' AS description")
+    groups = lp.duplicate_groups(lp.match_rows(rows))
+    got = {(r["duplicate_group"], r["role"]): r["count"] for r in groups.groupBy("duplicate_group", "role").count().collect()}
+    assert got == {(0, "anchor"): 1, (0, "member"): 19_999}
+
+
+@pytest.mark.parametrize("wrong", [{"window_days": 0}, {"window_days": 31}, {"tolerance": Decimal(-1)}, {"threshold": 1.1}])
+def test_parameters_out_of_bounds_are_refused(wrong):
+    with pytest.raises(ValueError, match="out of bounds"):
+        lp.DuplicateParams(**wrong)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import card_feed as cf
 from ledgerlens.operators.generate import generate_ledger
 from ledgerlens.operators.ranking import global_rank
-from ledgerlens.operators.rules import config_categorize
+from ledgerlens.operators.rules import config_categorize, custom_taxonomy
 from ledgerlens.plans import ledger as lp
 from ledgerlens.sinks.exports import export_csv, in_sheets
 from ledgerlens.sources.csv_statements import read_csv_statements
@@ -107,3 +107,17 @@ def test_generated_shares_follow_the_ledger(spark):
 def test_ranks_count_up_without_gaps(spark):
     ranked = global_rank(spark.range(1000).repartition(9), [F.col("id").desc()]).collect()
     assert {(r["id"], r["rank"]) for r in ranked} == {(i, 1000 - i) for i in range(1000)}
+
+
+def test_rule_tables_of_any_size_and_both_kinds(spark):
+    ledger = spark.createDataFrame([(1, "Kennel club 77"), (2, "the KENNEL"), (3, "shop 9999x"), (4, ""), (5, None), (6, "ab")],
+                                   "txn_id long, description string")
+    rules = [(5, "Pets", "keyword", " Kennel ", 0.5), (4, "Pets", "pattern", r"club \d+$", 0.5),
+             (1, "Strict", "keyword", "ab", 0.99), (9, "Clubs", "keyword", "club", 0.5), (9, "Clubs", "keyword", " ", 0.5)]
+    rules += [(7, "Shops", "keyword", f"shop {i}x", 0.1) for i in range(10_001)]
+    rules += [(7, "Codes", "pattern", f"^code {i}$", 0.1) for i in range(450)]
+    table = spark.createDataFrame(rules, "priority int, category string, kind string, rule_value string, min_confidence double")
+    got = {r.txn_id: (r.category, round(r.confidence, 6), r.hits) for r in custom_taxonomy(ledger, table).collect()}
+    none = ("Uncategorized", 0.0, 0)
+    assert got == {1: ("Pets", 0.95, 2), 2: ("Pets", 0.7, 1), 3: ("Shops", 0.9, 1), 4: none, 5: none,
+                   6: ("Uncategorized", 0.0, 1)}
