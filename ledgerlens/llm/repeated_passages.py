@@ -1,17 +1,16 @@
-"""Passages that documents share, found with a sparse suffix array.
-
-Of all suffixes of the corpus, only those that start at a minimiser are
-retained: a word position whose following ``SEED`` words hash lowest within a
-window of positions. Which positions these are depends on the words alone, so
-two documents that share a passage of ``PASSAGE`` words retain suffixes at the
-same places in it. The retained suffixes are sorted across the cluster, each is
-compared with its neighbours, and matches are extended word by word to the
-right and to the left.
-
-A suffix carries hashes of just enough words on either side to decide whether a
-passage is long enough; longer passages are put together from the overlapping
-spans of their suffixes. Suffixes of one document that agree in all these words,
-as in a long run of one word, travel as one row with all their positions.
+"""Passages that documents share, found by comparing windows of words.
+
+Two documents share a passage exactly if they have a window of ``PASSAGE`` words
+in common. To compare all windows of a corpus would take a row for every word,
+so windows are first gathered by their seed: of all runs of ``SEED`` words inside
+the window, the one with the lowest hash. Neighbouring windows mostly have the
+same seed and travel as one row. Equal windows have equal seeds, so the rows are
+sorted by seed across the cluster, and the task that has all rows of a seed finds
+the equal windows among them by hash.
+
+The windows of seeds that are spread over several tasks are counted across the
+cluster instead. No pairs of documents are formed, so a phrase that stands in
+very many documents costs no more than its words.
 """
 
 from __future__ import annotations
@@ -25,161 +24,153 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.words import chain, find_words, mix, slices, span_hashes
-from ledgerlens.session import ship_package, staged
+from ledgerlens.session import ship_package, small_enough, staged
 from ledgerlens.tables import read_table
 
 PASSAGE = 50
 SEED = 16
-WINDOW = PASSAGE - SEED + 1
-SIDE = WINDOW - 1
-NEIGHBOURS = 4
-SUFFIX_SCHEMA = "seed long, following binary, doc_id long, at array<long>, preceding binary, room_left int, room_right int"
-SPAN_SCHEMA = "start long, stop long, other_id long, " + SUFFIX_SCHEMA
+SEEDS = PASSAGE - SEED + 1
+GROUP_SCHEMA = "seed long, doc_id long, start long, windows array<long>"
+SPAN_SCHEMA = "window long, doc_id long, start long, stop long, other_id long"
+#: Rows of one seed that a task holds; the windows of a more frequent seed are counted across the cluster.
+MOST_HELD = 50_000
 
 
-def _running(values: np.ndarray, length: int, pick) -> np.ndarray:
-    """``pick`` (minimum or maximum) over every run of ``length`` values."""
+def _lowest(values: np.ndarray, length: int) -> np.ndarray:
+    """The minimum of every run of ``length`` values."""
     width = 1
     while 2 * width <= length:
-        values = pick(values[:-width], values[width:])
+        values = np.minimum(values[:-width], values[width:])
         width *= 2
     rest = length - width
-    return pick(values[:len(values) - rest], values[rest:]) if rest else values
+    return np.minimum(values[:len(values) - rest], values[rest:]) if rest else values
 
 
-def minimisers(seeds: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Positions whose seed hash is the lowest of some window of positions inside one text.
+def _window_hashes(seeds: np.ndarray) -> np.ndarray:
+    """Hash of every window, from the hashes of runs of ``SEED`` words that cover it."""
+    n = len(seeds) - SEEDS + 1
+    out = seeds[:n]
+    for at in (*range(SEED, SEEDS - 1, SEED), SEEDS - 1):
+        out = mix(out) + seeds[at:at + n]
+    return mix(out)
 
-    ``first`` has the first word of each text; texts of fewer than ``PASSAGE`` words have no window.
-    """
-    if len(seeds) < WINDOW:
-        return np.zeros(0, dtype=np.int64)
-    lowest = _running(seeds, WINDOW, np.minimum)
-    whole = np.zeros(len(lowest) + 1, dtype=np.int64)
-    fits = np.diff(first) >= PASSAGE
-    np.add.at(whole, first[:-1][fits], 1)
-    np.add.at(whole, np.minimum(first[1:][fits] - PASSAGE + 1, len(lowest)), -1)
-    lowest[np.cumsum(whole[:-1]) == 0] = 0
-    edge = np.zeros(WINDOW - 1, dtype=np.uint64)
-    return np.flatnonzero(_running(np.concatenate([edge, lowest, edge]), WINDOW, np.maximum) == seeds)
-
-
-def _binary(rows: np.ndarray) -> pa.Array:
-    data = np.ascontiguousarray(rows)
-    width = data.shape[1] * data.itemsize
-    return pa.Array.from_buffers(pa.binary(), len(data), [None, pa.py_buffer(np.arange(len(data) + 1, dtype=np.int32) * np.int32(width)),
-                                                          pa.py_buffer(data)])
-
-
-def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _grouped_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All windows of each text; neighbours with the same seed, at most ``SEEDS`` of them, make one row."""
     for batch in batches:
         for rows, texts in slices(batch):
             words = find_words(texts)
-            hashes = span_hashes(texts.data, words.start, words.end)
-            seeds = chain(hashes, SEED)
-            at = minimisers(seeds, words.first)
-            owner = words.owner()[at]
-            left = np.minimum(at - words.first[owner], SIDE)
-            right = np.minimum(words.first[owner + 1] - at - SEED, SIDE)
-            short = np.concatenate([np.zeros(SIDE, np.uint16), (hashes >> np.uint64(48)).astype(np.uint16),
-                                    np.zeros(SIDE, np.uint16)])
-            span = np.arange(SIDE)
-            following, preceding = short[(at + SIDE + SEED)[:, None] + span], short[(at + SIDE - 1)[:, None] - span]
-            place = at - words.first[owner]
-            context = mix(seeds[at] + left.astype(np.uint64) * np.uint64(WINDOW) + right.astype(np.uint64))
-            for side in (following, preceding):
-                for column in side.T:
-                    context = context * np.uint64(0x9E3779B97F4A7C15) + column
-            order = np.lexsort((place, context, owner))
-            new = np.ones(len(order), dtype=bool)
-            new[1:] = (context[order][1:] != context[order][:-1]) | (owner[order][1:] != owner[order][:-1])
-            one = order[new]
-            # Big-endian, so that the sort by bytes is a sort by words.
+            seeds = chain(span_hashes(texts.data, words.start, words.end), SEED)
+            if len(seeds) < SEEDS:
+                continue
+            lowest, windows, owner = _lowest(seeds, SEEDS), _window_hashes(seeds), words.owner()
+            at = np.flatnonzero(owner[:len(windows)] == owner[PASSAGE - 1:])
+            seed, owner = lowest[at], owner[at]
+            new = np.ones(len(at), dtype=bool)
+            new[1:] = (seed[1:] != seed[:-1]) | (owner[1:] != owner[:-1])
+            place = np.arange(len(at))
+            new |= (place - np.maximum.accumulate(np.where(new, place, 0))) % SEEDS == 0
+            one = np.flatnonzero(new)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(seeds[at[one]].view(np.int64)), _binary(following[one].astype(">u2")),
-                 rows.column("doc_id").take(pa.array(owner[one])),
-                 pa.ListArray.from_arrays(pa.array(np.append(np.flatnonzero(new), len(order)), pa.int32()), pa.array(place[order])),
-                 _binary(preceding[one].astype(">u2")),
-                 pa.array(left[one].astype(np.int32)), pa.array(right[one].astype(np.int32))],
-                names=["seed", "following", "doc_id", "at", "preceding", "room_left", "room_right"])
+                [pa.array(seed[one].view(np.int64)), rows.column("doc_id").take(pa.array(owner[one])),
+                 pa.array(at[one] - words.first[owner[one]]),
+                 pa.ListArray.from_arrays(pa.array(np.append(one, len(at)), pa.int32()), pa.array(windows[at].view(np.int64)))],
+                names=["seed", "doc_id", "start", "windows"])
+
 
+def _spans(window, doc: np.ndarray, start, stop, other) -> pa.RecordBatch:
+    none = pa.nulls(len(doc), pa.int64())
+    return pa.RecordBatch.from_arrays([none if window is None else pa.array(window), *map(pa.array, (doc, start, stop)),
+                                       none if other is None else pa.array(other)],
+                                      names=["window", "doc_id", "start", "stop", "other_id"])
 
-def _fixed(column: pa.Array) -> np.ndarray:
-    offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1]
-    return np.frombuffer(column.buffers()[2], ">u2")[offsets[0] // 2:offsets[-1] // 2].reshape(len(column), SIDE)
 
+def _shared(rows: pa.RecordBatch, spread: bool) -> Iterator[pa.RecordBatch]:
+    """Spans of the windows that two documents among the rows have.
 
-def _common(a: np.ndarray, b: np.ndarray, room: np.ndarray) -> np.ndarray:
-    """Number of leading words that two rows share, within the words that both texts have."""
-    differs = np.concatenate([a != b, np.ones((len(a), 1), dtype=bool)], axis=1)
-    return np.minimum(differs.argmax(axis=1), room)
+    If the seeds are ``spread``, other rows may have the windows too. Those met in
+    one document alone then come out singly, with their hash and without
+    ``other_id``, and so do two documents of each window met in several, without place.
+    """
+    if not spread:
+        seed = rows.column("seed").to_numpy()
+        same = np.zeros(len(seed) + 1, dtype=bool)
+        same[1:-1] = seed[1:] == seed[:-1]
+        rows = rows.filter(pa.array(same[1:] | same[:-1]))
+    many = rows.column("windows").value_lengths().to_numpy().astype(np.int64)
+    window, doc = rows.column("windows").flatten().to_numpy(), np.repeat(rows.column("doc_id").to_numpy(), many)
+    start = np.repeat(rows.column("start").to_numpy() - np.cumsum(many) + many, many) + np.arange(many.sum())
+    order = np.lexsort((doc, window))
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = window[order][1:] != window[order][:-1]
+    first = np.flatnonzero(new)
+    many = np.diff(np.append(first, len(order)))
+    lows, highs = doc[order[first]], doc[order[first + many - 1]]
+    low, high = np.empty_like(doc), np.empty_like(doc)
+    low[order], high[order] = np.repeat(lows, many), np.repeat(highs, many)
+    met = low != high
+    if spread:
+        yield _spans(window[~met], doc[~met], start[~met], start[~met] + PASSAGE, None)
+        several = lows != highs
+        for docs in (lows[several], highs[several]):
+            none = pa.nulls(len(docs), pa.int64())
+            yield _spans(window[order[first]][several], docs, none, none, None)
+    doc, start, other = doc[met], start[met], np.where(doc == low, high, low)[met]
+    new = np.ones(len(doc), dtype=bool)
+    new[1:] = (doc[1:] != doc[:-1]) | (start[1:] != start[:-1] + 1) | (other[1:] != other[:-1])
+    last = np.ones(len(doc), dtype=bool)
+    last[:-1] = new[1:]
+    yield _spans(None, doc[new], start[new], start[last] + PASSAGE, other[new])
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Spans of sorted suffixes that reach ``PASSAGE`` words with a near neighbour of another document.
+    """Shared spans of this partition, and what is needed to find those that it shares with others alone.
 
-    The first and last suffixes of the partition come out as they are, without a
-    span, since their neighbours may be in the next partition.
+    Rows come sorted by seed, so only the first and the last seed may be in other
+    partitions too. A seed of more than ``MOST_HELD`` rows is treated like them.
     """
-    names = ["start", "stop", "other_id", "seed", "following", "doc_id", "at", "preceding", "room_left", "room_right"]
-
-    def edge(rows: pa.RecordBatch) -> pa.RecordBatch:
-        none = pa.nulls(len(rows), pa.int64())
-        return pa.RecordBatch.from_arrays([none, none, none, *rows.columns], names=names)
-
-    held = None
+    held, spread = None, None
     for batch in batches:
-        if held is None:
-            yield edge(batch.slice(0, NEIGHBOURS))
-        else:
+        if not len(batch):
+            continue
+        if held is not None:
             batch = pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0]
-        held = batch.slice(max(0, len(batch) - NEIGHBOURS))
-        seed, doc = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("seed", "doc_id"))
-        places = batch.column("at").flatten().to_numpy()
-        many = batch.column("at").value_lengths().to_numpy()
-        begin = np.cumsum(many) - many
-        left, right = batch.column("room_left").to_numpy(), batch.column("room_right").to_numpy()
-        before, after = _fixed(batch.column("preceding")), _fixed(batch.column("following"))
-        spans = []
-        for step in range(1, NEIGHBOURS + 1):
-            i = np.flatnonzero((seed[step:] == seed[:-step]) & (doc[step:] != doc[:-step]))
-            j = i + step
-            back = _common(before[i], before[j], np.minimum(left[i], left[j]))
-            on = SEED + _common(after[i], after[j], np.minimum(right[i], right[j]))
-            long = back + on >= PASSAGE
-            i, j, back, on = i[long], j[long], back[long], on[long]
-            for x, y in ((i, j), (j, i)):
-                n = many[x]
-                at = places[np.repeat(begin[x] - np.cumsum(n) + n, n) + np.arange(n.sum())]
-                spans.append(np.stack([at - np.repeat(back, n), at + np.repeat(on, n), np.repeat(doc[y], n), np.repeat(doc[x], n)]))
-        start, stop, other, own = np.concatenate(spans, axis=1).astype(np.int64)
-        rest = [pa.nulls(len(own), t) for t in (pa.int64(), pa.binary())]
-        tail = [pa.nulls(len(own), t) for t in (pa.list_(pa.int64()), pa.binary(), pa.int32(), pa.int32())]
-        yield pa.RecordBatch.from_arrays([*map(pa.array, (start, stop, other)), *rest, pa.array(own), *tail], names=names)
+        seed = batch.column("seed").to_numpy()
+        spread = seed[0] if spread is None else spread
+        begin, end = np.searchsorted(seed, spread, "right"), np.searchsorted(seed, seed[-1])
+        yield from _shared(batch.slice(0, begin), True)
+        held = None
+        if begin < len(seed):
+            yield from _shared(batch.slice(begin, end - begin), False)
+            held = batch.slice(end)
+            if len(held) > MOST_HELD:
+                yield from _shared(held, True)
+                held, spread = None, seed[-1]
     if held is not None:
-        yield edge(held)
+        yield from _shared(held, True)
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """(doc_id, first_word, n_words, other_id): passages of ``PASSAGE`` words or more that another document has too.
 
     Words are separated by ASCII white space and compared exactly. Overlapping
-    passages of a document are joined to one row, and ``other_id`` is the
-    smallest id met among the documents that share it. Copies of a document
+    passages of a document are joined to one row, and ``other_id`` is a document
+    that shares ``PASSAGE`` words or more of it. Copies of a document
     appear as passages over their whole text. Texts that are null or shorter
     than a passage give no rows, and neither do rows without id; rows that
     repeat an id are one document.
     """
     ship_package(docs.sparkSession)
-    suffixes = docs.filter("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string")) \
-        .mapInArrow(_suffixes, SUFFIX_SCHEMA)
-    order = ["seed", "following", "doc_id", "room_left"]
-    compared = staged(suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_compare, SPAN_SCHEMA))
-    # A few suffixes per partition, so one task can compare them.
-    edges = compared.filter("start is null").select(*suffixes.columns).distinct().repartition(1).sortWithinPartitions(*order)
-    columns = ["doc_id", "start", "stop", "other_id"]
-    spans = compared.select(*columns).union(edges.mapInArrow(_compare, SPAN_SCHEMA).select(*columns)).filter("start is not null")
-    spans = spans.groupBy("doc_id", "start").agg(F.max("stop").alias("stop"), F.min("other_id").alias("other_id"))
+    groups = docs.filter("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string")) \
+        .mapInArrow(_grouped_windows, GROUP_SCHEMA)
+    order = ["seed", "doc_id", "start"]
+    compared = staged(groups.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_compare, SPAN_SCHEMA))
+    windows = compared.filter("window is not null").drop("other_id")
+    shared = staged(windows.groupBy("window").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low <> high"))
+    other = F.when(F.col("doc_id") == F.col("low"), F.col("high")).otherwise(F.col("low")).alias("other_id")
+    columns = ["doc_id", "start", "stop"]
+    spans = compared.filter("window is null").select(*columns, "other_id") \
+        .union(windows.filter("start is not null").join(small_enough(shared), "window").select(*columns, other))
     by_doc = W.partitionBy("doc_id").orderBy("start")
     reached = F.max("stop").over(by_doc.rowsBetween(W.unboundedPreceding, -1))
     runs = spans.withColumn("new", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int")) \

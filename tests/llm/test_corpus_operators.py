@@ -171,6 +171,22 @@ def test_repeated_passages_equal_all_windows(docs, corpus, none):
     assert repeated_passages.repeated_passages(none).count() == 0
 
 
+def test_passages_that_end_in_a_common_phrase_are_found(spark):
+    rng = random.Random(6)
+    phrase = sentence(rng, 40)
+    texts = [sentence(rng, 20) + phrase + sentence(rng, 20) for _ in range(200)]
+    for _ in range(20):
+        start = sentence(rng, 15)
+        texts += [sentence(rng, 20) + start + phrase + sentence(rng, 20) for _ in range(2)]
+    # One text has a passage many times, each time in other surroundings.
+    passage = sentence(rng, 55)
+    texts += [[w for _ in range(40) for w in sentence(rng, 30) + passage], sentence(rng, 30) + passage]
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {(r.doc_id, r.first_word, r.n_words, r.other_id) for r in repeated_passages.repeated_passages(rows).collect()}
+    assert got == {(i, 20, 55, i + 1 if i % 2 == 0 else i - 1) for i in range(200, 240)} \
+        | {(240, 85 * k + 30, 55, 241) for k in range(40)} | {(241, 30, 55, 240)}
+
+
 def test_personal_data_by_form(spark, none):
     # All addresses and numbers are made up.
     texts = ["a@b.co_x@y.com x@y", "1.2.3.4.5.6.7.8 256.1.1.1 00255.0.0.1", "+1 (017) 555-7713) +49 30 12345678-", "1+1+2345678901",
