@@ -14,7 +14,7 @@ from ledgerlens.operators.ranking import global_rank
 from ledgerlens.operators.rules import config_categorize, custom_taxonomy
 from ledgerlens.plans import ledger as lp
 from ledgerlens.sinks.exports import export_csv, in_sheets
-from ledgerlens.sources.csv_statements import read_csv_statements
+from ledgerlens.sources.csv_statements import decode_sheet, read_csv_statements
 from ledgerlens.streaming.card_feed import stream_categorize_feed
 from ledgerlens.streaming.card_ledger import CardLedgerStore
 from ledgerlens.streaming.statements import stream_statements
@@ -121,3 +121,9 @@ def test_rule_tables_of_any_size_and_both_kinds(spark):
     none = ("Uncategorized", 0.0, 0)
     assert got == {1: ("Pets", 0.95, 2), 2: ("Pets", 0.7, 1), 3: ("Shops", 0.9, 1), 4: none, 5: none,
                    6: ("Uncategorized", 0.0, 1)}
+
+
+def test_csv_cells_of_any_length_are_read():
+    cell = "x" * 200_000
+    rows = list(decode_sheet("inbox/a.xlsx/0/Checking.csv", f"Description,Amount\n{cell},1\n".encode()))
+    assert [r[4:] for r in rows] == [(["Description", "Amount"], None), ([cell, "1"], None)]
