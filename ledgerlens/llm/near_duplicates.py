@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.components import connected_components
+from ledgerlens.operators.components import connected_components
 from ledgerlens.llm.words import SLICE_BYTES, chain, find_words, mix, slices, span_hashes
 from ledgerlens.session import ship_package, small_enough, staged
 from ledgerlens.tables import read_table

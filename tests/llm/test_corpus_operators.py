@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm import (decontamination, hilbert_shards, id_coder, legacy_archives, near_duplicates, personal_data,
                             preference_pairs, quality_rules, repeated_passages, source_mix, token_files)
-from ledgerlens.llm.components import connected_components
+from ledgerlens.operators.components import connected_components
 from ledgerlens.session import run_dir
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, kept string, shard string"
