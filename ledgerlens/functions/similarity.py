@@ -149,6 +149,45 @@ def similar_udf(threshold: float):
     return check
 
 
+def is_word_character(char: str) -> bool:
+    return not _NON_WORD.match(char)
+
+
+def fuzzy_points(a: str, b: str, least: int = 0) -> int | None:
+    """The fuzzy similarity times 500, a whole number, or None if that is below ``least``.
+
+    The partial ratio costs most and comes last. Where a part is not known yet,
+    its upper bound decides whether the rest is worth computing.
+    """
+    if a == b:
+        return 500
+    if not a or not b:
+        return fuzzy_total(*fuzzy_parts(a, b), least)
+    common, shorter = lcs_length(a, b), min(len(a), len(b))
+    whole = _round_ratio(common, len(a) + len(b))
+    # A window that matches ``common`` characters has at least as many.
+    partial = _round_ratio(common, shorter + common) if common else 0
+    if 200 + 2 * partial + whole < least:
+        return None
+    tokens = token_sort_ratio(a, b)
+    if 2 * tokens + 2 * partial + whole < least:
+        return None
+    return fuzzy_total(tokens, partial_ratio(a, b), whole, least)
+
+
+def fuzzy_total(tokens: int, partial: int, whole: int, least: int) -> int | None:
+    points = 2 * tokens + 2 * partial + whole
+    return points if points >= least else None
+
+
+def fuzzy_points_udf(least: int):
+    """``fuzzy_points`` as an integer column function, null below ``least``."""
+    @F.pandas_udf("int")
+    def points(left: pd.Series, right: pd.Series) -> pd.Series:
+        return pd.Series([fuzzy_points(x, y, least) for x, y in zip(left, right)], dtype="Int32")
+    return points
+
+
 def fuzzy_similarity(parts: Column) -> Column:
     """(0.4 * token_sort + 0.4 * partial + 0.2 * ratio) / 100, in doubles."""
     return (F.lit(0.4) * parts["token_sort"].cast("double") + F.lit(0.4) * parts["partial"].cast("double")

@@ -20,6 +20,8 @@ end in the result of the sequential walk.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from decimal import Decimal
 
 import pandas as pd
@@ -38,14 +40,17 @@ SEGMENT_DAYS = 30
 # Kinds of records that a segment's walk reads, in this order.
 LINK, OPEN_ANCHOR, ROW = 0, 1, 2
 
+#: Score of equal match keys, in points; other links may have less.
+EQUAL = 500
+
 
 def _floor_div(x: Column, width: int) -> Column:
     return F.call_function("div", x - F.pmod(x, F.lit(width)), F.lit(width))
 
 
 def _linked_profiles(periods: DataFrame, scope: list[str], window: int, tolerance: Decimal,
-                     threshold: float) -> DataFrame:
-    """Profiles that match, as (scope..., before, before_period, after, after_period).
+                     score: Callable[[Column, Column], Column] | None, near_amounts: Callable[[Column, Column], Column]) -> DataFrame:
+    """Profiles that match, as (scope..., before, before_period, after, after_period, points).
 
     ``periods`` has one row per profile and period of one window's length. Rows
     of ``before`` in its period come early enough to claim rows of ``after``.
@@ -61,14 +66,16 @@ def _linked_profiles(periods: DataFrame, scope: list[str], window: int, toleranc
                            F.col("last_us").alias("y_last"))
     one_row = (F.col("before") == F.col("after")) & (F.col("before_period") == F.col("period")) & (F.col("n") == 1)
     near = staged(left.join(right, [*scope, "period", "bucket"])
-                  .filter((F.abs(F.col("x_amount") - F.col("y_amount")) <= F.lit(tolerance))
+                  .filter(near_amounts(F.col("x_amount"), F.col("y_amount"))
                           & (F.col("x_first") <= F.col("y_last"))
                           & (F.col("y_first") - F.col("x_last") <= F.lit(window)) & ~one_row)
                   .select(*scope, "before", "before_period", "after", F.col("period").alias("after_period"), "x", "y"))
+    equal = near.filter(F.col("x") == F.col("y")).withColumn("points", F.lit(EQUAL))
+    if score is None:
+        return staged(equal.drop("x", "y"))
     unequal = near.filter(F.col("x") != F.col("y"))
-    similar = unequal.select("x", "y").distinct().filter(similar_udf(threshold)(F.col("x"), F.col("y")))
-    return staged(near.filter(F.col("x") == F.col("y")).unionByName(unequal.join(similar, ["x", "y"], "left_semi"))
-                  .drop("x", "y"))
+    scored = unequal.select("x", "y").distinct().withColumn("points", score(F.col("x"), F.col("y"))).filter("points is not null")
+    return staged(equal.unionByName(unequal.join(scored, ["x", "y"])).drop("x", "y"))
 
 
 def _walk(key_width: int, columns: list[str], window: int):
@@ -119,21 +126,29 @@ def _walk_segments(records: DataFrame, scope: list[str], window: int, length: in
         at_start = still_open
 
 
-def greedy_groups(rows: DataFrame, scope: list[str], *, window_days: int = WINDOW_DAYS,
-                  tolerance: Decimal = AMOUNT_TOLERANCE, threshold: float = SIMILARITY_THRESHOLD,
-                  segment_days: int = SEGMENT_DAYS) -> DataFrame:
-    """(scope..., id, duplicate_group, role) of every row in a group; groups count from 0 in each scope.
+@dataclass(frozen=True)
+class ComparedRows:
+    """Rows whose profiles have been compared once, ready to be grouped by any threshold."""
 
-    ``rows`` has the scope columns, ``id`` (a long, unique in its scope),
-    ``date``, ``amount`` and ``match_key``. Rows without one of these are in no
-    group.
+    rows: DataFrame
+    periods: DataFrame
+    linked: DataFrame
+    scope: list[str]
+    window_days: int
+
+
+def compare_rows(rows: DataFrame, scope: list[str], score: Callable[[Column, Column], Column] | None, *,
+                 window_days: int = WINDOW_DAYS, tolerance: Decimal = AMOUNT_TOLERANCE,
+                 near_amounts: Callable[[Column, Column], Column] | None = None) -> ComparedRows:
+    """Find the profiles that can match.
+
+    ``score`` gives the points of two unequal match keys, null for no match;
+    without it only equal keys match. ``near_amounts`` can narrow what counts as
+    amounts within ``tolerance``.
     """
-    if segment_days < window_days:
-        raise ValueError("segment_days must be at least window_days")
     ship_package(rows.sparkSession)
     tolerance = Decimal(tolerance)
-    window, length = window_days * MICROS_PER_DAY, segment_days * MICROS_PER_DAY
-    period = max(window, 1)
+    period = max(window_days * MICROS_PER_DAY, 1)
     kind = [*scope, "match_key", "amount"]
     rows = (rows.select(*kind, "id", epoch_micros(F.col("date")).alias("us")).dropna()
             .withColumn("period", _floor_div(F.col("us"), period)))
@@ -143,7 +158,34 @@ def greedy_groups(rows: DataFrame, scope: list[str], *, window_days: int = WINDO
                           F.min("id").alias("first_id"))
                      .withColumn("profile", F.min("first_id").over(Window.partitionBy(*kind)))
                      .withColumn("bucket", amount_bucket(F.col("amount"), tolerance)))
-    linked = _linked_profiles(periods, scope, window, tolerance, threshold)
+    near = near_amounts or (lambda x, y: F.abs(x - y) <= F.lit(tolerance))
+    linked = _linked_profiles(periods, scope, window_days * MICROS_PER_DAY, tolerance, score, near)
+    return ComparedRows(rows, periods, linked, scope, window_days)
+
+
+def greedy_groups(rows: DataFrame, scope: list[str], *, window_days: int = WINDOW_DAYS,
+                  tolerance: Decimal = AMOUNT_TOLERANCE, threshold: float = SIMILARITY_THRESHOLD,
+                  segment_days: int = SEGMENT_DAYS) -> DataFrame:
+    """(scope..., id, duplicate_group, role) of every row in a group; groups count from 0 in each scope.
+
+    ``rows`` has the scope columns, ``id`` (a long, unique in its scope),
+    ``date``, ``amount`` and ``match_key``. Rows without one of these are in no
+    group.
+    """
+    def score(x: Column, y: Column) -> Column:
+        return F.when(similar_udf(threshold)(x, y), F.lit(EQUAL))
+
+    return group_compared(compare_rows(rows, scope, score, window_days=window_days, tolerance=tolerance), segment_days=segment_days)
+
+
+def group_compared(compared: ComparedRows, least_points: int = 0, *, segment_days: int = SEGMENT_DAYS) -> DataFrame:
+    """``greedy_groups`` of compared rows, over the links of at least ``least_points``."""
+    rows, periods, scope = compared.rows, compared.periods, compared.scope
+    if segment_days < compared.window_days:
+        raise ValueError("segment_days must be at least window_days")
+    window, length = compared.window_days * MICROS_PER_DAY, segment_days * MICROS_PER_DAY
+    period, kind = max(window, 1), [*scope, "match_key", "amount"]
+    linked = compared.linked.filter(F.col("points") >= least_points)
     busy = (linked.select(*scope, F.col("before").alias("profile"), F.col("before_period").alias("period"))
             .union(linked.select(*scope, "after", "after_period")).distinct())
     named = periods.join(busy, [*scope, "profile", "period"], "left_semi").select(*kind, "period", "profile")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,11 +33,7 @@ def export_workbooks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def text_reports(spark: SparkSession, base_dir: str) -> DataFrame:
-    reports = ex.text_reports(lp.processed(spark, base_dir))
-    out = run_dir(spark, "text-reports")
-    ex.write_text_reports(reports, out)
-    # One file per report, read whole; the writer ends it with a line break.
-    return spark.read.text(out, wholetext=True).select("source_file", F.regexp_replace("value", r"\n\z", "").alias("report"))
+    return ex.export_text_reports(lp.processed(spark, base_dir), run_dir(spark, "text-reports"))
 
 
 REPORTS = {
@@ -51,33 +49,34 @@ REPORTS = {
 }
 
 
-def report_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+def _exports(spark: SparkSession, base_dir: str) -> dict[str, Callable[[DataFrame, str], DataFrame]]:
+    """What writes each export format under a folder and reads it back."""
+    def json(ledger: DataFrame, out: str) -> DataFrame:
+        _, sheets, rows = statement_tables(spark, base_dir)
+        return ex.export_json(ledger, st.raw_cells_map(sheets, rows), out)
+
+    return {"csv": ex.export_csv, "json": json, "workbooks": ex.export_workbooks, "text": ex.export_text_reports}
+
+
+EXPORT_FORMATS = ("csv", "json", "workbooks", "text")
+
+
+def report_tables(spark: SparkSession, base_dir: str, formats: Sequence[str] = EXPORT_FORMATS) -> DataFrame:
     """Every report output from one processed ledger, materialized once and reused.
 
-    Writes each table, the duplicate and unique lists, the CSV, JSON and workbook
-    exports and the text reports under one run folder; returns (output, rows, path).
+    Writes each table, the duplicate and unique lists and the exports of the given
+    formats under one run folder; returns (output, rows, path).
     """
+    exports = _exports(spark, base_dir)
+    if unknown := sorted(set(formats) - set(exports)):
+        raise ValueError(f"unknown export formats: {', '.join(unknown)}; known are {', '.join(exports)}")
     out = run_dir(spark, "reports")
     ledger = spark.read.parquet(_write(lp.processed(spark, base_dir), f"{out}/ledger"))
-    written = []
-    for name, fn in REPORTS.items():
-        written.append((name, _write(fn(ledger), f"{out}/{name}")))
-    written.append(("duplicates", _write(ledger.filter(F.col("is_duplicate")), f"{out}/duplicates")))
-    written.append(("unique", _write(ledger.filter(~F.col("is_duplicate")), f"{out}/unique")))
-    ex.export_csv(ledger, f"{out}/export_csv")
-    written.append(("export_csv", f"{out}/export_csv"))
-    _, sheets, rows = statement_tables(spark, base_dir)
-    ex.export_json(ledger, st.raw_cells_map(sheets, rows), f"{out}/export_json")
-    written.append(("export_json", f"{out}/export_json/records"))
-    written.append(("export_workbooks", _write(ex.export_workbooks(ledger, f"{out}/workbooks"), f"{out}/export_workbooks")))
-    ex.write_text_reports(ex.text_reports(ledger), f"{out}/text_reports")
-    written.append(("text_reports", f"{out}/text_reports"))
-    rows = []
-    for name, path in written:
-        fmt = {"export_csv": "csv", "export_json": "json", "text_reports": "text"}.get(name, "parquet")
-        reader = spark.read.option("header", "true") if fmt == "csv" else spark.read
-        rows.append((name, reader.format(fmt).load(path).count(), path))
-    return spark.createDataFrame(rows, "output string, rows long, path string")
+    tables = {name: report(ledger) for name, report in REPORTS.items()}
+    tables |= {"duplicates": ledger.filter(F.col("is_duplicate")), "unique": ledger.filter(~F.col("is_duplicate"))}
+    written = [(name, spark.read.parquet(_write(table, f"{out}/{name}")).count(), f"{out}/{name}") for name, table in tables.items()]
+    written += [(f"export_{name}", exports[name](ledger, f"{out}/export_{name}").count(), f"{out}/export_{name}") for name in formats]
+    return spark.createDataFrame(written, "output string, rows long, path string")
 
 
 def _write(df: DataFrame, path: str) -> str:

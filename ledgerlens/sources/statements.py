@@ -15,6 +15,8 @@ per-row work is one projection over a join of rows to their sheet's mapping.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -62,14 +64,22 @@ def map_columns(sheets: DataFrame) -> DataFrame:
     half to even. A field takes the column with the strictly highest ratio
     above 70; ties go to the earlier alias, then the earlier column.
     """
-    cols = (transaction_sheets(sheets)
-            .select("file_path", "sheet_idx", F.posexplode("headers").alias("pos", "raw"))
-            .select("file_path", "sheet_idx", "pos", _normalized_header(F.col("raw")).alias("header")))
+    return choose_columns(transaction_sheets(sheets), _normalized_header(F.col("raw")),
+                          lambda pairs: with_ratio(pairs, "header", "alias").filter(F.col("ratio") > HEADER_MIN_RATIO))
+
+
+def choose_columns(sheets: DataFrame, header: Column, score: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Per sheet, the column of each field whose header scores highest.
+
+    ``header`` is the text to compare, from the column ``raw``. ``score`` takes
+    pairs (header, alias), each distinct header with every known alias, and keeps
+    those that match, with their ``ratio``.
+    """
+    cols = (sheets.select("file_path", "sheet_idx", F.posexplode("headers").alias("pos", "raw"))
+            .select("file_path", "sheet_idx", "pos", header.alias("header")))
     aliases = F.array(*[F.struct(F.lit(field).alias("field"), F.lit(i).alias("alias_idx"), F.lit(alias).alias("alias"))
                         for field, names in FIELD_ALIASES for i, alias in enumerate(names)])
-    # Score each distinct header text once against the fixed alias list (JVM-side LCS).
-    scored = with_ratio(cols.select("header").distinct().select("header", F.inline(aliases)),
-                        "header", "alias").filter(F.col("ratio") > HEADER_MIN_RATIO)
+    scored = score(cols.select("header").distinct().select("header", F.inline(aliases)))
     best = (cols.join(scored, "header")
             .groupBy("file_path", "sheet_idx", "field")
             .agg(F.max_by(F.struct("pos", "header"),
@@ -77,7 +87,7 @@ def map_columns(sheets: DataFrame) -> DataFrame:
     pivoted = (best.groupBy("file_path", "sheet_idx")
                .pivot("field", [f for f, _ in FIELD_ALIASES])
                .agg(F.first("best")))
-    out = transaction_sheets(sheets).select("file_path", "sheet_idx").join(pivoted, ["file_path", "sheet_idx"], "left")
+    out = sheets.select("file_path", "sheet_idx").join(pivoted, ["file_path", "sheet_idx"], "left")
     select = [F.col("file_path"), F.col("sheet_idx")]
     for field, _ in FIELD_ALIASES:
         select += [F.col(f"`{field}`.pos").cast("int").alias(f"{field}_col"),
@@ -89,9 +99,9 @@ def _cell(cells: Column, col: Column) -> Column:
     return F.when(col.isNotNull(), F.try_element_at(cells, col + 1))
 
 
-def mapped_rows(sheets: DataFrame, rows: DataFrame) -> DataFrame:
+def mapped_rows(sheets: DataFrame, rows: DataFrame, mapping: DataFrame | None = None) -> DataFrame:
     """Rows of transaction sheets with their mapped date, amount and description cells."""
-    mapping = map_columns(sheets).join(
+    mapping = (map_columns(sheets) if mapping is None else mapping).join(
         transaction_sheets(sheets).select("file_path", "sheet_idx", "sheet_name"), ["file_path", "sheet_idx"])
     joined = rows.join(mapping, ["file_path", "sheet_idx"])
     return joined.select(
@@ -107,10 +117,14 @@ def _is_blank(c: Column) -> Column:
     return c.isNull() | (F.trim(c) == "")
 
 
-def classify_rows(sheets: DataFrame, rows: DataFrame) -> DataFrame:
-    """Mapped rows with parsed values and the first reject reason (null when kept)."""
-    m = with_parsed_date(mapped_rows(sheets, rows), "date_cell", "date")
-    amount = strict_amount(F.col("amount_cell"))
+def classify_rows(sheets: DataFrame, rows: DataFrame, mapping: DataFrame | None = None,
+                  parse_amount: Callable[[Column], Column] = strict_amount) -> DataFrame:
+    """Mapped rows with parsed values and the first reject reason (null when kept).
+
+    ``mapping`` takes the place of ``map_columns`` where columns are chosen otherwise.
+    """
+    m = with_parsed_date(mapped_rows(sheets, rows, mapping), "date_cell", "date")
+    amount = parse_amount(F.col("amount_cell"))
     reason = (F.when(F.col("date_col").isNull(), "no_date_column")
               .when(F.col("amount_col").isNull(), "no_amount_column")
               .when(_is_blank(F.col("date_cell")), "missing_date")

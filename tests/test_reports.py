@@ -87,3 +87,20 @@ def test_sort_ledger_and_union(spark):
     assert both.count() == 6 and "description" in both.columns and "amount" in both.columns
     order = [(r.source_file, r.txn_id) for r in sort_ledger(both).collect()]
     assert order == [("f1", 3), ("f1", 9), ("f2", 2), ("f3", 1), ("f3", 1), ("f1", 1)]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_report_tables_writes_every_output(spark, scale):
+    from conftest import data_dir
+    from ledgerlens.plans import outputs
+    found = {r["output"]: r for r in outputs.report_tables(spark, data_dir(scale)).collect()}
+    assert set(found) == {*outputs.REPORTS, "duplicates", "unique", "export_csv", "export_json", "export_workbooks", "export_text"}
+    whole = found["duplicates"]["rows"] + found["unique"]["rows"]
+    assert found["export_csv"]["rows"] == found["export_json"]["rows"] == whole > 0
+    assert found["export_text"]["rows"] == found["summary_net"]["rows"] == spark.read.parquet(found["summary_net"]["path"]).count()
+
+
+def test_unknown_export_format_is_refused(spark, tiny_dir):
+    from ledgerlens.plans import outputs
+    with pytest.raises(ValueError, match="pdf"):
+        outputs.report_tables(spark, tiny_dir, formats=["csv", "pdf"])
