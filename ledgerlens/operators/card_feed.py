@@ -75,25 +75,24 @@ def validate_ledger(feed: DataFrame, strict: bool = False) -> DataFrame:
     return out
 
 
-def _status(col):
+def plain_status(col):
     return F.upper(F.trim(col))
 
 
-def card_versions(feed: DataFrame) -> DataFrame:
-    """Per-authorization state of a batch: newest version, first arrival, deliveries."""
+def card_versions(feed: DataFrame, *more) -> DataFrame:
+    """Per-authorization state of a batch: newest version, first arrival, deliveries, and further aggregates if asked for."""
     version = F.struct(F.col("received_at"), F.col("delivery_id"))
-    row = F.struct("account_id", _status(F.col("status")).alias("status"), "event_time", "amount", "description")
+    row = F.struct("account_id", plain_status(F.col("status")).alias("status"), "event_time", "amount", "description")
     return feed.groupBy("auth_id").agg(
         F.max_by(row, version).alias("row"),
         F.max(version).alias("version"),
         F.min("received_at").alias("first_seen"),
-        F.array_sort(F.collect_set("delivery_id")).alias("deliveries"))
+        F.array_sort(F.collect_set("delivery_id")).alias("deliveries"), *more)
 
 
-def merge_versions(state: DataFrame, batch_state: DataFrame) -> DataFrame:
-    """Merge two per-authorization states; merging the same batch again changes nothing."""
-    both = state.unionByName(batch_state)
-    return both.groupBy("auth_id").agg(
+def merge_versions(states: DataFrame) -> DataFrame:
+    """Merge the states of several batches by authorization; a batch that is there twice changes nothing."""
+    return states.groupBy("auth_id").agg(
         F.max_by("row", "version").alias("row"),
         F.max("version").alias("version"),
         F.min("first_seen").alias("first_seen"),

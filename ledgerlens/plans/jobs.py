@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.operators import activity
 from ledgerlens.operators import analytics as an
 from ledgerlens.operators import card_feed as cf
 from ledgerlens.operators import categorize as cat
 from ledgerlens.operators import duplicates as dup
 from ledgerlens.operators import features as feat
+from ledgerlens.operators import refunds
 from ledgerlens.operators import reports as rep
 from ledgerlens.operators import rules as rl
 from ledgerlens.plans import ledger as lp
@@ -235,6 +237,32 @@ def upsert_card_ledger(spark, base_dir):
     return store.current()
 
 
+def card_ledger_history(spark, base_dir):
+    """Every state that each authorization has had, kept as a stored table."""
+    from ledgerlens.streaming.card_ledger import CardHistoryStore
+    store = CardHistoryStore(spark, run_dir(spark, "card-history"))
+    store.merge(_feed(spark, base_dir))
+    return store.history()
+
+
+def stream_card_sessions(spark, base_dir):
+    """Each account's bursts of card use, from the feed read as a stream."""
+    from ledgerlens.streaming.card_feed import stream_card_sessions as run
+    out = run_dir(spark, "card-sessions")
+    return run(spark, base_dir, f"{out}/uses", f"{out}/checkpoint")
+
+
+def match_refunds(spark, base_dir):
+    """For each refund of a card account, the purchase that it pays back."""
+    return refunds.match_refunds(lp.checkpointed(cf.current_view(cf.card_versions(_feed(spark, base_dir)))))
+
+
+def rolling_activity(spark, base_dir):
+    """Accounts, merchants and typical charges of the last 30 days for every day, from a stored table of daily summaries."""
+    days = lp.checkpointed(activity.daily_summaries(cf.current_view(cf.card_versions(_feed(spark, base_dir)))))
+    return activity.rolling_activity(days)
+
+
 def feed_monthly_spend(spark, base_dir):
     """Posted card spending and refunds per account and month, from the feed's current state."""
     return cf.monthly_spend(cf.current_view(cf.card_versions(_feed(spark, base_dir))))

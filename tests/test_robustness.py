@@ -66,7 +66,7 @@ def test_transfer_rule_reads_the_uncleaned_description(spark):
 def test_merge_after_a_write_that_was_cut_short(spark, tiny_dir):
     root = tempfile.mkdtemp(prefix="run-")
     feed = read_table(spark, tiny_dir, "card_feed")
-    os.makedirs(f"{root}/v00000")
+    os.makedirs(f"{root}/part-000000")
     store = CardLedgerStore(spark, root)
     store.merge(feed)
     assert store.current().count() == cf.current_view(cf.card_versions(feed)).count()
