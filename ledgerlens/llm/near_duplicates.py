@@ -9,9 +9,12 @@ coordinate with the probability of their sets' Jaccard similarity.
 
 Bands of coordinates give candidates, and links are confirmed on full sets.
 With the defaults a pair at the 0.8 limit shares no band with probability 6e-7.
-A group of copies is never expanded to all its pairs: equal sets are one node,
-each bucket first links its members to a few leaders, and only members that are
-still in another component than the rest of their bucket are compared further.
+A group of copies is never expanded to all its pairs. Equal sets are one node, and
+each bucket first links its members to a few leaders. Where a bucket still holds
+several components, its members are described by how they differ from one centre.
+A member too far from the centre to be linked with it can only be linked with
+members that have about half of their own differences in common with it, so it
+meets those alone that share one of their rarest differences.
 """
 
 from __future__ import annotations
@@ -20,8 +23,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ledgerlens.operators.components import connected_components
 from ledgerlens.llm.words import SLICE_BYTES, chain, find_words, mix, slices, span_hashes
@@ -31,12 +35,8 @@ from ledgerlens.tables import read_table
 COORDINATES = 256
 BAND_ROWS = 5
 BANDS = 36
-#: Coordinates of the finer sketch that documents with a shared bucket get, one bit of each.
-FINE_COORDINATES = 2048
-#: A pair at similarity 0.8 differs in 205 of these bits on average, standard deviation 13.6.
-MOST_BITS_APART = 268
 SKETCH_SCHEMA = "id long, n_shingles long, set_a long, set_b long, keys array<long>"
-SETS_SCHEMA = "id long, shingles array<long>, bits array<long>"
+SETS_SCHEMA = "id long, shingles array<long>"
 
 
 def shingle_sets(texts, shingle: int, lower: bool) -> tuple[np.ndarray, np.ndarray]:
@@ -118,11 +118,9 @@ def _set_batches(shingle: int, lower: bool):
             for rows, texts in slices(batch, "text", SLICE_BYTES // 4):
                 owners, values = shingle_sets(texts, shingle, lower)
                 ends = np.searchsorted(owners, np.arange(len(texts) + 1))
-                fine = similarity_sketches(owners, values, len(texts), FINE_COORDINATES)
-                bits = np.packbits((fine & np.uint64(1)).astype(bool), axis=1).view(np.uint64)
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("id"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values.view(np.int64))),
-                     _lists(bits)], names=["id", "shingles", "bits"])
+                    [rows.column("id"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values.view(np.int64)))],
+                    names=["id", "shingles"])
     return run
 
 
@@ -168,7 +166,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     links = staged(_confirmed(_stars(members, traits), sets, percent))
     groups = connected_components(links)
-    links = links.union(staged(_confirmed(_still_apart(members, traits, sets, groups, percent), sets, percent)))
+    to_centres, others = _still_apart(members, traits, sets, groups, percent)
+    links = links.union(to_centres).union(staged(_confirmed(others, sets, percent)))
     groups = staged(connected_components(links))
 
     component = F.coalesce("component", "node").alias("component_id")
@@ -203,30 +202,66 @@ def _stars(members: DataFrame, traits: DataFrame) -> DataFrame:
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _still_apart(members: DataFrame, traits: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share a bucket but no component yet and whose sizes and sketch bits allow a link.
+def _still_apart(members: DataFrame, traits: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Links (a, b) with the centres of mixed buckets, and pairs of other members that can be linked.
 
-    In each bucket the component with most members is set aside; a pair from two
-    components has at least one member outside it, so only those ask for partners.
-    A pair is named in the first bucket that it shares.
+    Sets x and y are linked if they differ in at most r * (|x| + |y|) shingles, with
+    r = (100 - percent) / (100 + percent). Let dx and dy be the differences from a
+    centre c. If x is not linked with c, then |dx| > r * (|x| + |c|), and a link
+    with y needs more than (|dy| + r * (|c| - |y|)) / 2 differences in dx and dy
+    alike. At least one of them is then among the rarest of dy, as many as remain
+    when all but one of the needed ones are left out.
     """
     known = staged(members.select("key", "node").join(staged(groups), "node", "left")
-                   .select("key", "node", F.coalesce("component", "node").alias("component")))
-    sizes = known.groupBy("key", "component").agg(F.count(F.lit(1)).alias("size"))
-    largest = staged(sizes.groupBy("key").agg(F.max_by("component", "size").alias("largest"),
-                                              F.count(F.lit(1)).alias("parts")).filter("parts > 1"))
-    mixed = staged(known.join(largest, "key").join(traits, "node")
-                   .join(sets.select(F.col("id").alias("node"), "bits"), "node"))
-    x, y = mixed.filter("component <> largest").alias("x"), mixed.alias("y")
-    apart = F.lit(0)
-    for i in range(FINE_COORDINATES // 64):
-        apart = apart + F.bit_count(F.col("x.bits")[i].bitwiseXOR(F.col("y.bits")[i]))
-    first = F.array_intersect("x.keys", "y.keys")[0]
-    can_link = ((F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component"))
-                & (F.col("x.n") * 100 >= F.col("y.n") * percent) & (F.col("y.n") * 100 >= F.col("x.n") * percent)
-                & (apart <= MOST_BITS_APART) & (first == F.col("x.key")))
-    return x.join(y, can_link).select(F.least("x.node", "y.node").alias("a"),
-                                      F.greatest("x.node", "y.node").alias("b")).distinct()
+                   .select("key", "node", F.coalesce("component", "node").alias("component")).join(traits.select("node", "met"), "node"))
+    mixed = known.groupBy("key").agg(F.max(F.struct("met", "node"))["node"].alias("centre"), F.min("component").alias("low"),
+                                     F.max("component").alias("high")).filter("low <> high").select("key", "centre")
+    own = staged(known.join(mixed, "key").select("node", "centre", "component").distinct())
+    of_centre = sets.select(F.col("id").alias("centre"), F.col("shingles").alias("base"))
+    both = own.join(sets.withColumnRenamed("id", "node"), "node").join(of_centre, "centre")
+    apart = _moved_to_the_middle(staged(both.select("centre", "node", "component", F.size("shingles").alias("n"),
+                                                    _differences("shingles", "base").alias("differences"))))
+    apart = staged(apart.filter("node <> centre").withColumn("size", F.size("differences"))
+                   .withColumn("linked", F.col("size") * (100 + percent) <= (F.col("n") + F.col("n_base")) * (100 - percent)))
+    to_centres = apart.filter("linked").select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"))
+
+    single = apart.select("centre", "node", F.explode("differences").alias("difference"))
+    # Differences that only one member has lead to nobody, but count among its rarest.
+    shared = staged(single.groupBy("centre", "difference").agg(F.count(F.lit(1)).alias("members")).filter("members > 1"))
+    found = staged(single.join(shared, ["centre", "difference"]).join(apart.drop("differences"), ["centre", "node"]))
+    mine = Window.partitionBy("centre", "node")
+    # The whole number above (size + r * (n_base - n)) / 2, which is never below 0.
+    needed = F.expr(f"({100 + percent} * size + {100 - percent} * (n_base - n)) div {2 * (100 + percent)} + 1")
+    place = F.col("size") - F.count(F.lit(1)).over(mine) + F.row_number().over(mine.orderBy("members", "difference"))
+    rarest = found.withColumn("place", place).filter(F.col("place") <= F.col("size") - needed + 1)
+    x, y = found.filter("not linked").alias("x"), rarest.alias("y")
+    can_link = ((F.col("x.centre") == F.col("y.centre")) & (F.col("x.difference") == F.col("y.difference"))
+                & (F.col("x.component") != F.col("y.component"))
+                & (F.col("x.n") * 100 >= F.col("y.n") * percent) & (F.col("y.n") * 100 >= F.col("x.n") * percent))
+    pairs = x.join(y, can_link).select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
+    return to_centres, pairs.distinct()
+
+
+def _differences(x: str, y: str) -> Column:
+    return F.concat(F.array_except(x, y), F.array_except(y, x))
+
+
+def _moved_to_the_middle(apart: DataFrame) -> DataFrame:
+    """The same members, each described from the member in the middle of its group, with that one's size ``n_base``.
+
+    What more than half of a group has different from the centre is peculiar to the
+    centre. The member with most of it and little else lies in the middle.
+    """
+    single = apart.select("centre", "node", F.explode("differences").alias("difference"))
+    groups = apart.groupBy("centre").agg(F.count(F.lit(1)).alias("all"))
+    usual = staged(single.groupBy("centre", "difference").agg(F.count(F.lit(1)).alias("members")).join(groups, "centre")
+                   .filter(F.col("members") * 2 > F.col("all")).select("centre", "difference"))
+    alike = single.join(usual, ["centre", "difference"]).groupBy("centre", "node").agg(F.count(F.lit(1)).alias("alike"))
+    away = F.size("differences") - 2 * F.coalesce("alike", F.lit(0))
+    middle = apart.join(alike, ["centre", "node"], "left").groupBy("centre").agg(F.min(F.struct(away.alias("away"), "node"))["node"].alias("node"))
+    middle = staged(apart.join(middle, ["centre", "node"]).select("centre", F.col("node").alias("middle"), F.col("n").alias("n_base"), F.col("differences").alias("base")))
+    return apart.join(middle, "centre").select(F.col("middle").alias("centre"), "node", "component", "n", "n_base",
+                                               _differences("differences", "base").alias("differences")).dropDuplicates(["centre", "node"])
 
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
