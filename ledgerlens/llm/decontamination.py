@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.session import ship_package, small_enough, staged
-from ledgerlens.tables import read_table
+from ledgerlens.tables import columns_of, read_table
 
 EDITS_PER_CHAR = 0.06
-MIN_ITEM_WORDS = 5
+#: A shorter item proves nothing about a document that holds it. Bytes count, since a word of some scripts is one character.
+LEAST_BYTES = 25
 BLOCK_CHARS = 20_000_000
 MATCH_SCHEMA = "doc_id long, item_id long, first_word long, n_words long, edits long"
 
@@ -131,29 +132,29 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, edits_per_char: flo
 
     Case and white space are ignored. ``first_word`` counts the white-space
     separated words before the passage. Items go to the tasks in blocks of about
-    ``BLOCK_CHARS`` characters, one pass over the documents each. An item of
-    fewer than ``MIN_ITEM_WORDS`` words is not searched, since such a phrase
-    proves nothing; a null or empty text matches nothing. Repeated documents
-    match alike; of repeated items the smallest id is reported.
+    ``BLOCK_CHARS`` characters, one pass over the documents each, and each pass is
+    written before the next begins. A null or blank text matches nothing. Repeated
+    documents match alike; of repeated items the smallest id is reported.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    items = staged(benchmark.filter(F.size(F.split(F.trim("text"), r"\s+")) >= MIN_ITEM_WORDS)
+    items = staged(benchmark.filter(F.col("text").rlike(r"\S"))
                    .groupBy("text").agg(F.min("item_id").cast("long").alias("item_id")))
     blocks = -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     found = spark.createDataFrame([], MATCH_SCHEMA)
     for block in range(blocks):
         rows = items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).select("item_id", "text").collect()
-        known = {normalize(text): item_id for item_id, text in sorted(rows, key=lambda r: -(r[0] or 0))}
-        found = found.union(texts.mapInArrow(_search([(i, t) for t, i in known.items()], edits_per_char), MATCH_SCHEMA))
+        known = {normalize(text): item_id for item_id, text in sorted(rows, key=lambda r: -(r[0] or 0)) if normalize(text)}
+        found = found.union(staged(texts.mapInArrow(_search([(i, t) for t, i in known.items()], edits_per_char), MATCH_SCHEMA)))
     return found
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, edits_per_char: float = EDITS_PER_CHAR) -> DataFrame:
-    """``docs`` without the documents in which a test item was found; rows without id stay."""
-    found = staged(benchmark_matches(docs, benchmark, edits_per_char).select("doc_id").filter("doc_id is not null").distinct())
-    return docs.join(small_enough(found), "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the documents in which a test item of ``LEAST_BYTES`` or more was found; rows without id stay."""
+    telling = benchmark.filter(F.octet_length(F.trim("text")) >= LEAST_BYTES)
+    found = staged(benchmark_matches(docs, telling, edits_per_char).select("doc_id").filter("doc_id is not null").distinct())
+    return docs.join(small_enough(found), "doc_id", "left_anti").select(*columns_of(docs))
 
 
 def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.session import staged
-from ledgerlens.tables import read_table
+from ledgerlens.tables import columns_of, read_table
 
 SHARDS = 8
 BITS = 6
@@ -140,10 +140,10 @@ def shard_documents_of(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     Rows are ranged by the curve first and by id next, so one common combination
     of values spreads over many tasks.
     """
-    taken = [c for c in docs.columns if c not in ("shard", "slot", "curve", "place", "total")]
+    taken = F.struct(*columns_of(docs.drop("shard", "slot"))).alias("document")
     curve = hilbert_index(cell_columns(docs, list(DIMENSIONS), BITS), BITS)
-    return _in_shards(placed_in_order(docs.select(*taken, curve.alias("curve")), "curve", "doc_id"), shards) \
-        .select(*taken, "shard", "slot")
+    return _in_shards(placed_in_order(docs.select(taken, "doc_id", curve.alias("curve")), "curve", "doc_id"), shards) \
+        .select("document.*", "shard", "slot")
 
 
 def shard_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ from pyspark.sql.window import Window
 from ledgerlens.operators.components import connected_components
 from ledgerlens.llm.words import SLICE_BYTES, chain, find_words, mix, slices, span_hashes
 from ledgerlens.session import ship_package, small_enough, staged
-from ledgerlens.tables import read_table
+from ledgerlens.tables import columns_of, read_table
 
 COORDINATES = 256
 BAND_ROWS = 5
@@ -184,7 +184,7 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 5) -> DataFrame:
     """
     groups = near_duplicates(docs.select("doc_id", "text"), shingle=shingle)
     gone = staged(groups.filter("doc_id <> component_id").select("doc_id").distinct())
-    return docs.join(small_enough(gone), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(small_enough(gone), "doc_id", "left_anti").select(*columns_of(docs))
 
 
 def _stars(members: DataFrame, traits: DataFrame) -> DataFrame:

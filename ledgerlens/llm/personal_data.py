@@ -1,20 +1,23 @@
 """Personal data in texts: fixed forms, then contexts learned from them.
 
 Mail and IP addresses, card and phone numbers are found by their form. These
-are the seeds: the two words before each seed are a lexical pattern, and the
-same two words may stand before identifiers of unusual form as well. Patterns
-and the instances they introduce make a graph. Scores pass along it in turns:
-an instance is as sure as its best pattern, a pattern as sure as its instances
-are on average. Patterns that end with a high score and enough distinct
-instances mark every identifier-like word that follows them.
-
-Everything runs as SQL functions within the JVM, over whole texts.
+are the seeds: the words before each seed are a lexical pattern, and the same
+words may stand before identifiers of unusual form as well. Patterns and the
+instances they introduce make a graph. Scores pass along it in turns: a pattern is
+as sure as its instances are on average, and an instance as sure as its best
+trusted pattern. Instances found so count as seeds of further patterns, until no
+new pattern is trusted. Trusted patterns mark every identifier-like word that
+follows them.
+
+Everything runs as SQL functions within the JVM, over whole texts. Matches are
+rows, not lists, wherever their number matters, so a text may hold any number.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ledgerlens.session import small_enough, staged
 from ledgerlens.tables import read_table
@@ -31,30 +34,12 @@ FORMS = {
 _TOKEN = r"A-Za-z0-9@._%+()\-"
 #: A word with six digits or an at sign may be an identifier.
 IDENTIFIER = rf"(?<![{_TOKEN}])(?=(?:[A-Za-z@._%+()\-]*+[0-9]){{6}}|[A-Za-z0-9._%+()\-]*+@)[{_TOKEN}]++"
-CONTEXT = r"(\p{L}+[:,]?\s+\p{L}+[:,]?)\s*$"
-CONTEXT_CHARS = 60
-TURNS = 3
+#: The last two words before an identifier, or a single one with a colon.
+CONTEXT = r"(\p{L}+[:,]?\s+\p{L}+[:,]?|\p{L}+:)\s*$"
+CONTEXT_CHARS = 120
+#: What the scores of a trusted pattern's distinct instances add up to, and are on average, at least.
 LEAST_INSTANCES = 5
 LEAST_SCORE = 0.8
-SPANS = "array<struct<start: long, stop: long, value: string, context: string>>"
-
-
-def _located(text: Column, form: str, matches: Column, with_context: bool = False) -> Column:
-    """Start, stop and value of all matches, from the lengths of the matches and of the text between them."""
-    pairs = F.arrays_zip(matches.alias("value"), F.slice(F.split(text, form, -1), 1, F.size(matches)).alias("gap"))
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(SPANS).alias("spans"))
-
-    def add(state: Column, pair: Column) -> Column:
-        begin = state["at"] + F.length(pair["gap"])
-        stop = (begin + F.length(pair["value"])).cast("long")
-        context = F.lit(None).cast("string")
-        if with_context:
-            context = F.lower(F.nullif(F.regexp_extract(F.right(pair["gap"], F.lit(CONTEXT_CHARS)), CONTEXT, 1), F.lit("")))
-        span = F.struct(begin.cast("long").alias("start"), stop.alias("stop"), pair["value"].alias("value"), context.alias("context"))
-        return F.struct(stop.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
-
-    return F.when(F.size(matches) > 0, F.aggregate(pairs, start, add, lambda state: state["spans"])) \
-        .otherwise(F.array().cast(SPANS))
 
 
 def _digits(value: Column) -> Column:
@@ -83,43 +68,74 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def find_by_form(docs: DataFrame) -> DataFrame:
-    """``doc_id``, the valid spans of each kind, and ``words``: identifier-like words with the context before them."""
-    found = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    forms = {**FORMS, "words": IDENTIFIER}
-    needs = {"email": F.contains("text", F.lit("@")), "phone": F.contains("text", F.lit("+"))}
-    none = F.array().cast("array<string>")
-    found = found.withColumns({f"_{k}": F.when(needs.get(k, F.lit(True)), F.regexp_extract_all("text", F.lit(form), F.lit(0)))
-                               .otherwise(none) for k, form in forms.items()})
-    # Most digit runs are no card numbers; texts without one need no positions.
-    found = found.withColumn("_card", F.when(F.exists("_card", lambda v: F.length(_digits(v)).between(16, 19)), F.col("_card"))
-                             .otherwise(none))
-    found = found.select("doc_id", *[_located(F.col("text"), form, F.col(f"_{k}"), k == "words").alias(k) for k, form in forms.items()])
-    return found.withColumns({k: _only_valid(k) for k in KINDS})
+def _matches(kind: str, form: str) -> Column:
+    """Each match with the length of the text between the match before and it, and the words before it."""
+    found = F.regexp_extract_all("text", F.lit(form), F.lit(0))
+    if kind == "card":
+        # Most digit runs are no card numbers; texts without one need no positions.
+        found = F.when(F.exists(found, lambda v: F.length(_digits(v)).between(16, 19)), found)
+    gaps = F.slice(F.split("text", form, -1), 1, F.size(found))
+    context = lambda gap: F.lower(F.nullif(F.regexp_extract(F.right(gap, F.lit(CONTEXT_CHARS)), CONTEXT, 1), F.lit("")))
+    return F.zip_with(found, gaps, lambda value, gap: F.struct(
+        F.lit(kind).alias("kind"), value.alias("value"), F.length(gap).cast("long").alias("gap"),
+        (context(gap) if kind == "word" else F.lit(None).cast("string")).alias("context")))
 
 
-def _only_valid(kind: str) -> Column:
-    return F.filter(kind, lambda span: _valid(kind, span["value"]))
+def find_by_form(texts: DataFrame) -> DataFrame:
+    """(row, kind, start, stop, value, context) of the valid spans of each kind, and of identifier-like words as kind ``word``.
+
+    ``texts`` has ``row`` and ``text``.
+    """
+    needs = {"email": F.contains("text", F.lit("@")), "phone": F.contains("text", F.lit("+"))}
+    parts = [F.when(needs.get(kind, F.lit(True)), _matches(kind, form)) for kind, form in {**FORMS, "word": IDENTIFIER}.items()]
+    matches = None
+    for part in parts:
+        own = texts.select("row", F.posexplode(part).alias("place", "match"))
+        matches = own if matches is None else matches.union(own)
+    matches = matches.select("row", "place", "match.*")
+    so_far = Window.partitionBy("row", "kind").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    stop = F.sum(F.col("gap") + F.length("value")).over(so_far)
+    valid = F.lit(True)
+    for kind in KINDS:
+        valid = F.when(F.col("kind") == kind, _valid(kind, F.col("value"))).otherwise(valid)
+    return matches.withColumn("stop", stop).filter(valid).select(
+        "row", "kind", (F.col("stop") - F.length("value")).alias("start"), "stop", "value", "context")
+
+
+def mark_seeds(spans: DataFrame) -> DataFrame:
+    """The identifier-like words of ``find_by_form``; ``kind`` is that of a span by form that overlaps the word, or null."""
+    is_word = F.col("kind") == "word"
+    base = F.when(~is_word, F.struct("stop", "kind"))
+    before = Window.partitionBy("row").orderBy("start", is_word).rowsBetween(Window.unboundedPreceding, -1)
+    after = Window.partitionBy("row").orderBy(F.desc("start"), is_word.desc()).rowsBetween(Window.unboundedPreceding, -1)
+    marked = spans.withColumn("before", F.max(base).over(before)) \
+        .withColumn("after", F.min(F.when(~is_word, F.struct("start", "kind"))).over(after))
+    kind = F.when(F.col("before.stop") > F.col("start"), F.col("before.kind")).when(F.col("after.start") < F.col("stop"), F.col("after.kind"))
+    return marked.filter(is_word).select("row", "start", "stop", "value", "context", kind.alias("kind"))
 
 
 def learn_patterns(words: DataFrame) -> DataFrame:
-    """(context, kind) of the patterns to trust, from identifier-like words (context, value, kind or null).
+    """(context, pattern_kind) of the patterns to trust, from identifier-like words (context, value, kind or null).
 
-    Each turn scores patterns by their distinct instances and instances by their
-    best pattern; seeds keep the score 1. All tables have one row per pattern,
-    instance, or pair of them.
+    Seeds keep the score 1. A trusted pattern passes its score and kind on to its
+    instances, which then speak for the other patterns that they stand in. Scores
+    never fall, so the turns end when no further pattern is trusted. All tables
+    have one row per pattern, instance, or pair of them.
     """
     links = staged(words.filter("context is not null").groupBy("context", "value").agg(F.max("kind").alias("kind")))
-    scores = links.withColumn("score", F.col("kind").isNotNull().cast("double"))
-    for turn in range(TURNS):
-        patterns = scores.groupBy("context").agg(F.avg("score").alias("trust"), F.count(F.lit(1)).alias("instances"),
-                                                 F.count("kind").alias("seeds"), F.mode("kind", True).alias("kind"))
-        patterns = staged(patterns.filter(F.col("seeds") >= LEAST_INSTANCES))
-        if turn < TURNS - 1:
-            best = links.join(patterns.select("context", "trust"), "context").groupBy("value").agg(F.max("trust").alias("trust"))
-            scores = links.join(staged(best), "value", "left").select(
-                "context", "value", "kind", F.when(F.col("kind").isNotNull(), 1.0).otherwise(F.coalesce("trust", F.lit(0.0))).alias("score"))
-    return patterns.filter(F.col("trust") >= LEAST_SCORE).select("context", F.col("kind").alias("pattern_kind"))
+    scores, trusted = links.withColumn("score", F.col("kind").isNotNull().cast("double")), 0
+    while True:
+        patterns = scores.groupBy("context").agg(F.avg("score").alias("trust"), F.sum("score").alias("support"),
+                                                 F.mode("kind", True).alias("pattern_kind"))
+        patterns = staged(patterns.filter((F.col("support") >= LEAST_INSTANCES) & (F.col("trust") >= LEAST_SCORE)))
+        n = patterns.count()
+        if n == trusted:
+            return patterns.select("context", "pattern_kind")
+        trusted = n
+        best = links.join(patterns, "context").groupBy("value").agg(F.max(F.struct("trust", "pattern_kind")).alias("best"))
+        scores = staged(links.join(best, "value", "left").select(
+            "context", "value", F.coalesce("kind", "best.pattern_kind").alias("kind"),
+            F.when(F.col("kind").isNotNull(), 1.0).otherwise(F.coalesce("best.trust", F.lit(0.0))).alias("score")))
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
@@ -131,30 +147,30 @@ def personal_data(docs: DataFrame) -> DataFrame:
     cover spans found by form alone. A null text reads as empty; repeated rows
     are treated alike, and other columns are ignored.
     """
-    found = staged(find_by_form(docs).withColumn("row", F.monotonically_increasing_id()))
-    taken = F.concat(*[_named(k) for k in KINDS])
-    words = found.filter(F.size("words") > 0).select("row", taken.alias("taken"), F.explode("words").alias("word"))
-    meets = F.filter("taken", lambda s: (s["start"] < F.col("word.stop")) & (F.col("word.start") < s["stop"]))
-    words = staged(words.select("row", "word.*", F.get(meets, F.lit(0))["kind"].alias("kind")))
-    patterns = small_enough(staged(learn_patterns(words)))
-    added = words.filter("kind is null").join(patterns, "context").groupBy("row").agg(F.collect_list(F.struct(
-        F.col("pattern_kind").alias("kind"), "start", "stop")).alias("added"))
-    both = found.join(small_enough(staged(added)), "row", "left")
-    more = F.coalesce("added", F.array().cast("array<struct<kind: string, start: long, stop: long>>"))
-    return both.select("doc_id", *[F.size(k).cast("long").alias(f"n_{k}") for k in KINDS],
-                       F.sha2(_listed(taken), 256).alias("base_sha256"), _listed(F.concat(taken, more)).alias("spans"))
-
-
-def _named(kind: str) -> Column:
-    return F.transform(kind, lambda s: F.named_struct(F.lit("kind"), F.lit(kind), F.lit("start"), s["start"], F.lit("stop"), s["stop"]))
+    texts = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).withColumn("row", F.monotonically_increasing_id())
+    # Row numbers hold only within one reading of the table, so all that needs them comes from this one.
+    may_hold = F.when(F.regexp_like("text", F.lit("[0-9@]")), F.col("text"))
+    texts = staged(texts.select("doc_id", "row", may_hold.alias("text")))
+    spans = staged(find_by_form(texts.filter("text is not null")))
+    words = staged(mark_seeds(spans))
+    patterns = small_enough(learn_patterns(words))
+    added = words.filter("kind is null").join(patterns, "context").select("row", F.col("pattern_kind").alias("kind"), "start", "stop", F.lit(True).alias("learned"))
+    listed = spans.filter("kind <> 'word'").select("row", "kind", "start", "stop", F.lit(False).alias("learned")).union(added)
+    rank = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
+    found = staged(listed.groupBy("row").agg(F.array_sort(F.collect_list(F.struct(rank.alias("rank"), "start", "stop", "kind", "learned"))).alias("all")))
+    base = F.filter(F.coalesce("all", F.array().cast(found.schema["all"].dataType)), lambda s: ~s["learned"])
+    every = F.coalesce("all", F.array().cast(found.schema["all"].dataType))
+    return texts.select("doc_id", "row").join(small_enough(found), "row", "left").select(
+        "doc_id", *[_number(base, kind).alias(f"n_{kind}") for kind in KINDS],
+        F.sha2(_listed(base), 256).alias("base_sha256"), _listed(every).alias("spans"))
+
+
+def _number(spans: Column, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
 
 
 def _listed(spans: Column) -> Column:
-    """The spans as text, by kind in the order of ``KINDS``, then by start."""
-    order = F.array(*map(F.lit, KINDS))
-    keyed = F.array_sort(F.transform(spans, lambda s: F.struct(
-        F.array_position(order, s["kind"]).alias("rank"), s["start"].alias("start"), s["stop"].alias("stop"), s["kind"].alias("kind"))))
-    return F.array_join(F.transform(keyed, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["stop"].cast("string"))), ",")
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["stop"].cast("string"))), ",")
 
 
 def personal_data_in_documents(spark: SparkSession, base_dir: str) -> DataFrame:

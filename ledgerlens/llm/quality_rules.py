@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.words import Texts, Words, chain, find_words, slices, span_hashes
 from ledgerlens.session import ship_package, small_enough
-from ledgerlens.tables import read_table
+from ledgerlens.tables import columns_of, read_table
 
 BUCKETS = 1 << 16
 #: Mean log ratio under which a document reads unlike the trusted text.
@@ -102,10 +102,11 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def mark_trusted(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` with ``_trusted``: whether ``labels`` (doc_id, quality) gives the document quality 1."""
-    good = labels.filter("quality = 1 and doc_id is not null").select(F.col("doc_id").alias("_id"), F.lit(True).alias("_good")).distinct()
-    marked = docs.join(small_enough(good), docs["doc_id"] == F.col("_id"), "left")
-    return marked.select(*docs.columns, F.coalesce("_good", F.lit(False)).alias("_trusted"))
+    """Each row as ``document``, with its ``text`` and ``trusted``: whether ``labels`` (doc_id, quality) gives it quality 1."""
+    good = labels.filter("quality = 1 and doc_id is not null").select(F.col("doc_id").alias("good_id")).distinct()
+    rows = docs.select(F.struct(*columns_of(docs)).alias("document"))
+    return rows.join(small_enough(good), F.col("document.doc_id") == F.col("good_id"), "left").select(
+        "document", F.col("good_id").isNotNull().alias("trusted"))
 
 
 def count_grams(marked: DataFrame) -> np.ndarray:
@@ -115,7 +116,7 @@ def count_grams(marked: DataFrame) -> np.ndarray:
     driver gets the ``BUCKETS`` totals.
     """
     ship_package(marked.sparkSession)
-    sums = marked.select(F.col("text").cast("string"), "_trusted").mapInArrow(_count_grams, "bucket long, trusted long, corpus long") \
+    sums = marked.select(F.col("document.text").cast("string").alias("text"), "trusted").mapInArrow(_count_grams, "bucket long, trusted long, corpus long") \
         .groupBy("bucket").agg(F.sum("trusted").alias("trusted"), F.sum("corpus").alias("corpus")).toPandas()
     counts = np.zeros((2, BUCKETS), dtype=np.int64)
     counts[:, sums["bucket"]] = sums[["trusted", "corpus"]].to_numpy().T
@@ -150,7 +151,7 @@ def _verdicts(texts: Texts, trusted: np.ndarray, counts: np.ndarray, threshold:
 
 
 def _flags(rows: pa.RecordBatch) -> np.ndarray:
-    return rows.column("_trusted").to_numpy(zero_copy_only=False).astype(bool)
+    return rows.column("trusted").to_numpy(zero_copy_only=False).astype(bool)
 
 
 def rate_documents(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -176,7 +177,7 @@ def rate_documents(docs: DataFrame, labels: DataFrame, threshold: float = THRESH
                                                  names=["doc_id", *found])
 
     schema = ("doc_id long, " + ", ".join(f"{m} long" for m in MEASURES) + ", base_failed boolean, kept boolean, score double")
-    return marked.mapInArrow(run, schema)
+    return marked.select("document.doc_id", "document.text", "trusted").mapInArrow(run, schema)
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -187,10 +188,10 @@ def keep_good_documents(docs: DataFrame, labels: DataFrame, threshold: float = T
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, texts in slices(batch):
-                kept = rows.filter(pa.array(_verdicts(texts, _flags(rows), counts, threshold)["kept"]))
-                yield kept.select([name for name in kept.schema.names if name != "_trusted"])
+                kept = rows.column("document").filter(pa.array(_verdicts(texts, _flags(rows), counts, threshold)["kept"]))
+                yield pa.RecordBatch.from_struct_array(kept)
 
-    return marked.mapInArrow(run, docs.schema)
+    return marked.select("document", F.col("document.text").cast("string").alias("text"), "trusted").mapInArrow(run, docs.schema)
 
 
 def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from ledgerlens.session import small_enough, staged
-from ledgerlens.tables import read_table
+from ledgerlens.tables import columns_of, read_table
 
 MARGINS = ("source", "lang", "topic")
 #: Targets are token shares raised to this power: 1 keeps the corpus as it is, 0 makes all values of a margin equal.
@@ -93,17 +93,19 @@ def sampling_rates(docs: DataFrame, topic: Column | None = None, power: float =
 
 def _drawn(seed: int) -> Column:
     """True with the row's probability; the same id and text always draw the same number."""
-    number = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", F.substring("text", 1, 64)), 11) / F.lit(float(1 << 53))
-    return number < F.col("_probability")
+    number = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "document.doc_id", F.substring("document.text", 1, 64)), 11) / F.lit(float(1 << 53))
+    return number < F.col("probability")
 
 
 def _with_rates(docs: DataFrame, power: float) -> DataFrame:
-    rates = small_enough(sampling_rates(docs, power=power).select(
-        *[F.col(m).alias(f"_{m}") for m in MARGINS], F.col("weight").alias("_weight"), F.col("probability").alias("_probability")))
-    marked = docs.withColumn("_own_topic", text_topic(F.col("text")))
-    same = (marked["source"].eqNullSafe(rates["_source"]) & marked["lang"].eqNullSafe(rates["_lang"])
-            & marked["_own_topic"].eqNullSafe(rates["_topic"]))
-    return marked.join(rates, same)
+    """Each row as ``document``, with its ``topic`` and its cell's ``probability``."""
+    rates = small_enough(sampling_rates(docs, power=power).select(F.struct(*MARGINS).alias("cell"), "probability"))
+    cell = F.struct("source", "lang", text_topic(F.col("text")).alias("topic"))
+    marked = docs.select(F.struct(*columns_of(docs)).alias("document"), cell.alias("own"))
+    same = F.lit(True)
+    for margin in MARGINS:
+        same = same & F.col(f"own.{margin}").eqNullSafe(F.col(f"cell.{margin}"))
+    return marked.join(rates, same).select("document", F.col("own.topic").alias("topic"), "probability")
 
 
 def mix_sources(docs: DataFrame, power: float = FLATTENING, seed: int = SEED) -> DataFrame:
@@ -112,11 +114,11 @@ def mix_sources(docs: DataFrame, power: float = FLATTENING, seed: int = SEED) ->
     Null counts as a value of its own in each margin, and a null text as one
     token. Repeated rows are drawn alike.
     """
-    return _with_rates(docs, power).filter(_drawn(seed)).select(*docs.columns)
+    return _with_rates(docs, power).filter(_drawn(seed)).select("document.*")
 
 
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sampling probability and draw of every row of the ``documents`` table."""
     rated = _with_rates(read_table(spark, base_dir, "documents"), FLATTENING)
-    return rated.select("doc_id", "source", "lang", F.col("_own_topic").alias("topic"), token_count(F.col("text")).alias("n_tokens"),
-                        F.col("_probability").alias("probability"), _drawn(SEED).alias("kept"))
+    return rated.select("document.doc_id", "document.source", "document.lang", "topic", token_count(F.col("document.text")).alias("n_tokens"),
+                        "probability", _drawn(SEED).alias("kept"))

@@ -218,6 +218,49 @@ def test_contexts_reveal_identifiers_of_unusual_form(spark):
     assert spans[len(cards)] == "card:27:35" and spans[len(cards) + 1] == ""
 
 
+def test_discovered_identifiers_reveal_further_patterns(spark):
+    # Made-up customers. Only the first context has identifiers of a known form.
+    addresses = [f"user{i}@mail.example" for i in range(200)]
+    unusual = [f"77-12345{i}" for i in range(10, 30)]
+    texts = [f"All is well. Account: {c} ok" for c in addresses] + [f"Done. Account: {u}" for u in unusual]
+    texts += [f"we met member {u} there" for u in unusual] + ["we met member 88-7654321 there", "we sold 12345678 of them"]
+    found = personal_data.personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    spans = {r.doc_id: r.spans for r in found.collect()}
+    assert all(spans[i] for i in range(len(texts) - 1)) and spans[len(texts) - 1] == ""
+    assert spans[len(texts) - 2].endswith(":14:24")
+
+
+def test_personal_data_in_a_text_with_very_many_addresses(spark):
+    n = 100_000
+    text = " ".join(f"user{i}@mail.example" for i in range(n))
+    found = personal_data.personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert found.n_email == n and found.spans.endswith(f":{len(text)}") and found.spans.count(",") == n - 1
+
+
+def test_stages_keep_every_column_whatever_its_name(spark):
+    """Columns may have the names that other steps give to their own."""
+    names = ["_id", "_good", "_trusted", "_source", "_lang", "_topic", "_weight", "_probability", "part", "place", "total", "curve", "document",
+             "good_id", "trusted", "own", "cell", "topic", "probability", "row", "kind", "component", "a.b"]
+    rng = random.Random(3)
+    rows = [(i, " ".join(sentence(rng, 80)), "en", "s", i, *[f"{name} {i}" for name in names]) for i in range(40)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "lang", "source", "n_chars", *names])
+    labels = spark.createDataFrame([(i, 1) for i in range(40)], "doc_id long, quality int")
+    items = spark.createDataFrame([(1, rows[3][1])], "item_id long, text string")
+    results = {"quality": quality_rules.keep_good_documents(docs, labels), "copies": near_duplicates.drop_near_duplicates(docs),
+               "benchmark": decontamination.drop_contaminated(docs, items), "mix": source_mix.mix_sources(docs), "shards": hilbert_shards.shard_documents_of(docs)}
+    for name, result in results.items():
+        found = [tuple(r)[:len(docs.columns)] for r in result.collect()]
+        assert result.columns[:len(docs.columns)] == docs.columns and set(found) <= set(rows), name
+        assert len(found) == (39 if name == "benchmark" else 40), name
+
+
+def test_short_items_are_reported_and_long_ones_drop_documents(spark):
+    docs = spark.createDataFrame([(1, "前文。这是一个用来测试的问题。后文。"), (2, "Say cheese now"), (3, "nothing")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "这是一个用来测试的问题。"), (8, "say  Cheese"), (9, " "), (10, None)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontamination.benchmark_matches(docs, items).collect()} == {(1, 7), (2, 8)}
+    assert {r.doc_id for r in decontamination.drop_contaminated(docs, items).collect()} == {2, 3}
+
+
 def test_preference_examples(spark):
     # Made-up chat turns.
     schema = "conv_id long, turn long, role string, text string"
