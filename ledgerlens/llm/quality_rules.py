@@ -187,11 +187,12 @@ def keep_good_documents(docs: DataFrame, labels: DataFrame, threshold: float = T
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, texts in slices(batch):
-                kept = rows.column("document").filter(pa.array(_verdicts(texts, _flags(rows), counts, threshold)["kept"]))
-                yield pa.RecordBatch.from_struct_array(kept)
+            trusted, at = _flags(batch), 0
+            for rows, texts in slices(pa.RecordBatch.from_struct_array(batch.column("document"))):
+                yield rows.filter(pa.array(_verdicts(texts, trusted[at:at + len(texts)], counts, threshold)["kept"]))
+                at += len(texts)
 
-    return marked.select("document", F.col("document.text").cast("string").alias("text"), "trusted").mapInArrow(run, docs.schema)
+    return marked.mapInArrow(run, docs.schema)
 
 
 def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
