@@ -5,7 +5,7 @@ from __future__ import annotations
 import io
 import uuid
 
-from ledgerlens.sinks.exports import open_output
+from ledgerlens.storage import open_input, open_output
 
 
 def new_file(folder: str, suffix: str) -> str:
@@ -23,8 +23,4 @@ def open_new(path: str) -> io.BufferedWriter:
 
 def open_existing(path: str) -> io.BufferedReader:
     """A buffered, seekable reader of a local path or a file-system URI."""
-    from pyarrow import fs
-    if path.startswith("file:") and not path.startswith("file://"):
-        path = path[len("file:"):]
-    filesystem, inner = fs.FileSystem.from_uri(path) if "://" in path else (fs.LocalFileSystem(), path)
-    return io.BufferedReader(filesystem.open_input_file(inner), 1 << 20)
+    return open_input(path)
