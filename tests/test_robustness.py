@@ -4,7 +4,6 @@ import os
 import tempfile
 from decimal import Decimal
 
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,8 +12,9 @@ from ledgerlens.operators.generate import generate_ledger
 from ledgerlens.operators.ranking import global_rank
 from ledgerlens.operators.rules import config_categorize, custom_taxonomy
 from ledgerlens.plans import ledger as lp
-from ledgerlens.sinks.exports import export_csv, in_sheets
+from ledgerlens.sinks.exports import export_csv
 from ledgerlens.sources.csv_statements import decode_sheet, read_csv_statements
+from ledgerlens.storage import open_output
 from ledgerlens.streaming.card_feed import stream_categorize_feed
 from ledgerlens.streaming.card_ledger import CardLedgerStore
 from ledgerlens.streaming.statements import stream_statements
@@ -48,11 +48,6 @@ def test_csv_export_keeps_outer_spaces(spark):
     assert (got.Description, got.Account) == (" a ", " Checking ")
 
 
-def test_long_tables_go_on_in_further_sheets():
-    sheets = in_sheets({"Rows": pd.DataFrame({"n": range(7)}), "None": pd.DataFrame({"n": []})}, most_rows=4)
-    assert {k: list(v["n"]) for k, v in sheets.items()} == {"Rows": [0, 1, 2], "Rows_2": [3, 4, 5], "Rows_3": [6], "None": []}
-
-
 def test_transfer_rule_reads_the_uncleaned_description(spark):
     ledger = spark.createDataFrame([("f", 1, "ZELLE TO BOB", "ZELLE TRANSFER TO BOB", Decimal("-50.00"))],
                                    "source_file string, txn_id long, description string, raw_description string, amount decimal(18,4)") \
@@ -125,5 +120,8 @@ def test_rule_tables_of_any_size_and_both_kinds(spark):
 
 def test_csv_cells_of_any_length_are_read():
     cell = "x" * 200_000
-    rows = list(decode_sheet("inbox/a.xlsx/0/Checking.csv", f"Description,Amount\n{cell},1\n".encode()))
+    path = tempfile.mkdtemp(prefix="run-") + "/a.xlsx/0/Checking.csv"
+    with open_output(path) as out:
+        out.write(f"Description,Amount\n{cell},1\n".encode())
+    rows = list(decode_sheet(path))
     assert [r[4:] for r in rows] == [(["Description", "Amount"], None), ([cell, "1"], None)]
