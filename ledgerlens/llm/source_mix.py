@@ -3,11 +3,14 @@
 Tokens are summed by cell: source, language and topic. Raking scales the cells'
 token weights in turn to the target share of each source, each language and
 each topic until all three hold at once. A document is then drawn with the
-probability that its cell's weight calls for.
+probability that its cell's weight calls for. Callers may state the shares of any
+margin; the others keep the corpus's own shares, evened out a little.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -45,6 +48,21 @@ def flattened_targets(cells: DataFrame, power: float = FLATTENING) -> dict[str,
     return targets
 
 
+def wanted_targets(cells: DataFrame, margin: str, wanted: DataFrame) -> DataFrame:
+    """(value, target) of a margin from a table of ``value`` and ``target``, any positive numbers.
+
+    They are scaled to sum to 1 over the values that the corpus has. Targets of
+    repeated values are added up; null and negative ones count as 0.
+    """
+    present = cells.select(F.col(margin).alias("present")).distinct()
+    shares = staged(wanted.groupBy("value").agg(F.sum(F.greatest("target", F.lit(0.0))).cast("double").alias("part"))
+                    .join(present, F.col("value").eqNullSafe(F.col("present")), "left_semi"))
+    total = shares.agg(F.sum("part")).first()[0]
+    if not total:
+        raise ValueError(f"no document has a {margin} with a target above 0")
+    return shares.select("value", (F.coalesce("part", F.lit(0.0)) / total).alias("target"))
+
+
 def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = TOLERANCE, most_passes: int = 100) -> DataFrame:
     """``cells`` with ``weight``: their share of tokens after fitting to the targets of all margins.
 
@@ -76,7 +94,8 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = TOL
     return fitted.select(*cells.columns, "weight")
 
 
-def sampling_rates(docs: DataFrame, topic: Column | None = None, power: float = FLATTENING) -> DataFrame:
+def sampling_rates(docs: DataFrame, topic: Column | None = None, power: float = FLATTENING,
+                   targets: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """(source, lang, topic, tokens, weight, probability) of every cell of the corpus.
 
     The probability is proportional to weight over tokens. It is 1 for the cell
@@ -85,7 +104,8 @@ def sampling_rates(docs: DataFrame, topic: Column | None = None, power: float =
     topic = text_topic(F.col("text")) if topic is None else topic
     cells = staged(docs.select("source", "lang", topic.alias("topic"), token_count(F.col("text")).alias("tokens"))
                    .groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")))
-    weights = staged(rake(cells, flattened_targets(cells, power)))
+    stated = {margin: wanted_targets(cells, margin, wanted) for margin, wanted in (targets or {}).items()}
+    weights = staged(rake(cells, flattened_targets(cells, power) | stated))
     ratio = F.col("weight") / F.col("tokens")
     highest = weights.agg(F.max(ratio)).first()[0] or 1.0
     return staged(weights.withColumn("probability", ratio / highest))
@@ -97,10 +117,12 @@ def _drawn(seed: int) -> Column:
     return number < F.col("probability")
 
 
-def _with_rates(docs: DataFrame, power: float) -> DataFrame:
+def _with_rates(docs: DataFrame, power: float, topic: Column | None = None,
+                targets: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """Each row as ``document``, with its ``topic`` and its cell's ``probability``."""
-    rates = small_enough(sampling_rates(docs, power=power).select(F.struct(*MARGINS).alias("cell"), "probability"))
-    cell = F.struct("source", "lang", text_topic(F.col("text")).alias("topic"))
+    topic = text_topic(F.col("text")) if topic is None else topic
+    rates = small_enough(sampling_rates(docs, topic, power, targets).select(F.struct(*MARGINS).alias("cell"), "probability"))
+    cell = F.struct("source", "lang", topic.alias("topic"))
     marked = docs.select(F.struct(*columns_of(docs)).alias("document"), cell.alias("own"))
     same = F.lit(True)
     for margin in MARGINS:
@@ -108,13 +130,22 @@ def _with_rates(docs: DataFrame, power: float) -> DataFrame:
     return marked.join(rates, same).select("document", F.col("own.topic").alias("topic"), "probability")
 
 
-def mix_sources(docs: DataFrame, power: float = FLATTENING, seed: int = SEED) -> DataFrame:
-    """A sample of ``docs``, with the same columns, whose tokens follow the flattened targets of all three margins.
+def mix_sources(docs: DataFrame, power: float = FLATTENING, seed: int = SEED, topic: Column | None = None,
+                targets: Mapping[str, DataFrame] | None = None) -> DataFrame:
+    """A sample of ``docs``, with the same columns, whose tokens follow the targets of all three margins.
+
+    ``targets`` names tables of ``value`` and ``target`` by margin: ``source``,
+    ``lang`` or ``topic``. Documents of a value without a target are not drawn.
+    A margin that it leaves out keeps its shares in the corpus, flattened by
+    ``power``. ``topic`` is an expression over the columns of ``docs``, such as
+    the column of a classifier; without it, ``text_topic`` decides.
 
     Null counts as a value of its own in each margin, and a null text as one
     token. Repeated rows are drawn alike.
     """
-    return _with_rates(docs, power).filter(_drawn(seed)).select("document.*")
+    if unknown := sorted(set(targets or {}) - set(MARGINS)):
+        raise ValueError(f"unknown margins: {', '.join(unknown)}; known are {', '.join(MARGINS)}")
+    return _with_rates(docs, power, topic, targets).filter(_drawn(seed)).select("document.*")
 
 
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
