@@ -92,7 +92,8 @@ def run_process_ledger(spark: SparkSession, base_dir: str, out_dir: str) -> Data
     """Batch job: write ledger, quarantine, processed ledger and per-file summary.
 
     Outputs go under ``out_dir``: ``ledger``, ``quarantine``, ``processed``
-    and ``summary`` (one row per file with the run's elapsed seconds).
+    and ``summary``. All files are processed together, so a file's
+    ``elapsed_seconds`` are its share of ``run_seconds`` by its rows.
     Returns the processed ledger read back.
     """
     started = time.monotonic()
@@ -105,7 +106,8 @@ def run_process_ledger(spark: SparkSession, base_dir: str, out_dir: str) -> Data
     result = fill_categories(process_ledger(ledger))
     result.write.mode("overwrite").parquet(f"{out_dir}/processed")
     done = spark.read.parquet(f"{out_dir}/processed")
-    elapsed = time.monotonic() - started
-    summary_net(done).withColumn("elapsed_seconds", F.lit(elapsed)) \
+    run_seconds = time.monotonic() - started
+    share = F.col("total_rows") / F.lit(max(done.count(), 1))
+    summary_net(done).withColumns({"elapsed_seconds": share * run_seconds, "run_seconds": F.lit(run_seconds)}) \
         .write.mode("overwrite").parquet(f"{out_dir}/summary")
     return done.select(*PROCESSED_COLUMNS)

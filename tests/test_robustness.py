@@ -87,6 +87,14 @@ def test_rows_that_arrive_after_their_listing_are_processed(spark, tiny_dir):
     assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0
 
 
+def test_elapsed_time_is_shared_out_by_rows(spark, tiny_dir):
+    out = tempfile.mkdtemp(prefix="run-")
+    rows = lp.run_process_ledger(spark, tiny_dir, out).count()
+    files = spark.read.parquet(f"{out}/summary").collect()
+    assert sum(f.elapsed_seconds for f in files) == pytest.approx(files[0].run_seconds)
+    assert all(f.elapsed_seconds == pytest.approx(f.run_seconds * f.total_rows / rows) for f in files)
+
+
 def test_generated_shares_follow_the_ledger(spark):
     rows = [("f", i, f"shop {i % 3}", "Card", "Food" if i % 4 else "Rent", Decimal(i % 50)) for i in range(400)]
     ledger = spark.createDataFrame(rows, "source_file string, txn_id long, description string, account string, category string, amount decimal(18,4)") \
