@@ -18,7 +18,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.session import ship_package
+from ledgerlens.session import ship_package, shuffled, staged
 from ledgerlens.functions.similarity import fuzzy_parts_udf, fuzzy_similarity, strict_similarity
 
 WINDOW_DAYS = 5
@@ -67,7 +67,7 @@ def candidate_pairs(rows: DataFrame, scope: list[str], *, window_days: int = WIN
     gap_us = F.timestamp_diff("MICROSECOND", F.col("l_date"), F.col("r_date"))
     diff = F.abs(F.col("l_amount") - F.col("r_amount"))
     before = (F.col("l_date") < F.col("r_date")) | ((F.col("l_date") == F.col("r_date")) & (F.col("left_id") < F.col("right_id")))
-    pairs = (left.join(right, [*scope, "tb", "ab"])
+    pairs = (left.join(shuffled(right), [*scope, "tb", "ab"])
              .filter(before & (gap_us <= F.lit(window_days * MICROS_PER_DAY)) & (diff <= F.lit(tolerance))))
     return pairs.select(*scope, "left_id", "right_id",
                         F.timestamp_diff("SECOND", F.col("l_date"), F.col("r_date")).alias("gap_seconds"),

@@ -82,6 +82,15 @@ def small_enough(df: DataFrame, rows: int = 2_000_000) -> DataFrame:
     return F.broadcast(df) if df.count() <= rows else df
 
 
+def shuffled(df: DataFrame) -> DataFrame:
+    """``df``, marked so that joins shuffle it and never broadcast it.
+
+    Spark judges a table by the size of its files. Ledgers compress so well that
+    a table of a few MB can fill gigabytes once the driver collects it for a broadcast.
+    """
+    return df.hint("merge")
+
+
 _shipped: set[str] = set()
 
 
