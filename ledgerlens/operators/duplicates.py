@@ -76,9 +76,12 @@ def candidate_pairs(rows: DataFrame, scope: list[str], *, window_days: int = WIN
 
 
 def _attach_keys(pairs: DataFrame, keys: DataFrame, scope: list[str]) -> DataFrame:
-    k = keys.select(*scope, "id", "match_key")
-    return (pairs.join(k.withColumnRenamed("id", "left_id").withColumnRenamed("match_key", "x"), [*scope, "left_id"])
-            .join(k.withColumnRenamed("id", "right_id").withColumnRenamed("match_key", "y"), [*scope, "right_id"]))
+    """``pairs`` with the match keys of both rows, as x and y; keys are built only for rows in a pair."""
+    sides = pairs.select(*scope, F.explode(F.array("left_id", "right_id")).alias("id")).distinct()
+    k = staged(shuffled(keys.select(*scope, "id", "match_key")).join(sides, [*scope, "id"], "left_semi"))
+    left = k.withColumnsRenamed({"id": "left_id", "match_key": "x"})
+    right = k.withColumnsRenamed({"id": "right_id", "match_key": "y"})
+    return pairs.join(shuffled(left), [*scope, "left_id"]).join(shuffled(right), [*scope, "right_id"])
 
 
 def score_pairs_fuzzy(pairs: DataFrame, keys: DataFrame, scope: list[str]) -> DataFrame:
@@ -88,11 +91,11 @@ def score_pairs_fuzzy(pairs: DataFrame, keys: DataFrame, scope: list[str]) -> Da
     scored once each by the LCS pandas UDF and joined back.
     """
     ship_package(pairs.sparkSession)
-    withkeys = _attach_keys(pairs, keys, scope)
+    withkeys = staged(_attach_keys(pairs, keys, scope))
     distinct = (withkeys.filter(F.col("x") != F.col("y")).select("x", "y").distinct()
                 .withColumn("parts", fuzzy_parts_udf(F.col("x"), F.col("y")))
                 .select("x", "y", fuzzy_similarity(F.col("parts")).alias("sim")))
-    scored = withkeys.join(distinct, ["x", "y"], "left")
+    scored = withkeys.join(shuffled(distinct), ["x", "y"], "left")
     sim = F.when(F.col("x") == F.col("y"), F.lit(1.0)).otherwise(F.col("sim"))
     return scored.select(*scope, "left_id", "right_id", sim.alias("similarity"),
                          "gap_seconds", "amount_diff", "l_us", "r_us")
