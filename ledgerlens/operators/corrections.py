@@ -9,6 +9,7 @@ from pyspark.sql.window import Window
 from ledgerlens.functions.text import match_key
 from ledgerlens.operators.categorize import CONFIDENCE_THRESHOLD, categorize_first_match, fill_categories
 from ledgerlens.operators.duplicates import epoch_micros
+from ledgerlens.session import shuffled
 
 KEY = ["source_file", "txn_id"]
 
@@ -74,7 +75,7 @@ def compare_categorizers(truth: DataFrame, methods: dict[str, DataFrame]) -> Dat
     judged = truth.select(*KEY, plain("category").alias("truth"))
     assigned = None
     for name, result in methods.items():
-        part = judged.join(result.select(*KEY, plain("category").alias("assigned")), KEY).select(F.lit(name).alias("method"), "truth", "assigned")
+        part = shuffled(judged).join(result.select(*KEY, plain("category").alias("assigned")), KEY).select(F.lit(name).alias("method"), "truth", "assigned")
         assigned = part if assigned is None else assigned.union(part)
     counts = assigned.groupBy("method", "truth", "assigned").agg(F.count(F.lit(1)).alias("n"))
     right = F.when(F.col("truth") == F.col("assigned"), F.col("n")).otherwise(0)

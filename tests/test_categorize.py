@@ -63,3 +63,10 @@ def test_heuristic_double_arithmetic(spark):
     casc = by_id(cascade_heuristic(df), "category", "source")
     assert casc[0] == ("Food & Dining", "heuristic")
     assert casc[2] == ("Uncategorized", "heuristic")
+
+
+def test_best_match_reads_the_text_once_for_each_row(spark, capsys):
+    df = ledger(spark, [(day(1), 5, "SHELL GAS STATION")])
+    capsys.readouterr()
+    categorize_best_match(df).explain()
+    assert capsys.readouterr().out.count("lower(description") == 1

@@ -69,3 +69,18 @@ def test_precision_recall_and_accuracy(spark):
     assert {k: v for k, v in result.items() if k[0] == "m"} == {
         ("m", "a"): (2, 1, 1, 1.0, 0.5, 0.5), ("m", "b"): (1, 2, 1, 0.5, 1.0, 0.5), ("m", "c"): (1, 0, 0, None, 0.0, 0.5), ("m", "d"): (0, 1, 0, 0.0, None, 0.5)}
     assert all(v[3:] == (1.0, 1.0, 1.0) for k, v in result.items() if k[0] == "n")
+
+
+def test_only_rows_with_a_confirmed_category_are_categorized_for_the_comparison(spark, tiny_dir, monkeypatch):
+    from ledgerlens.operators import categorize
+    from ledgerlens.plans import customers
+    seen = []
+    plain = categorize.categorize_best_match
+
+    def best_match(rows):
+        seen.append(rows.count())
+        return plain(rows)
+
+    monkeypatch.setattr(categorize, "categorize_best_match", best_match)
+    result = customers.compare_categorizers(spark, tiny_dir).filter("method = 'best_match'")
+    assert set(seen) == {result.agg(F.sum("confirmed")).first()[0]}
