@@ -33,7 +33,7 @@ from pyspark.sql.window import Window
 from ledgerlens.functions.similarity import similar_udf
 from ledgerlens.operators.duplicates import (AMOUNT_TOLERANCE, MICROS_PER_DAY, SIMILARITY_THRESHOLD, WINDOW_DAYS,
                                              amount_bucket, epoch_micros)
-from ledgerlens.session import ship_package, staged
+from ledgerlens.session import ship_package, shuffled, staged
 
 SEGMENT_DAYS = 30
 
@@ -150,8 +150,9 @@ def compare_rows(rows: DataFrame, scope: list[str], score: Callable[[Column, Col
     tolerance = Decimal(tolerance)
     period = max(window_days * MICROS_PER_DAY, 1)
     kind = [*scope, "match_key", "amount"]
-    rows = (rows.select(*kind, "id", epoch_micros(F.col("date")).alias("us")).dropna()
-            .withColumn("period", _floor_div(F.col("us"), period)))
+    # Stored, as match keys take long to build and are read twice.
+    rows = staged(rows.select(*kind, "id", epoch_micros(F.col("date")).alias("us")).dropna()
+                  .withColumn("period", _floor_div(F.col("us"), period)))
     # A profile is named by its smallest row id.
     periods = staged(rows.groupBy(*kind, "period")
                      .agg(F.count(F.lit(1)).alias("n"), F.min("us").alias("first_us"), F.max("us").alias("last_us"),
@@ -190,7 +191,7 @@ def group_compared(compared: ComparedRows, least_points: int = 0, *, segment_day
             .union(linked.select(*scope, "after", "after_period")).distinct())
     named = periods.join(busy, [*scope, "profile", "period"], "left_semi").select(*kind, "period", "profile")
     no_id = F.lit(0).cast("long")
-    row_records = rows.join(named, [*kind, "period"]).select(
+    row_records = shuffled(rows).join(named, [*kind, "period"]).select(
         *scope, _floor_div(F.col("us"), length).alias("segment"), F.lit(ROW).alias("kind"), "us", "id", "profile",
         no_id.alias("before"))
     start = F.col("after_period") * period

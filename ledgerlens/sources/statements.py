@@ -123,16 +123,17 @@ def classify_rows(sheets: DataFrame, rows: DataFrame, mapping: DataFrame | None
 
     ``mapping`` takes the place of ``map_columns`` where columns are chosen otherwise.
     """
-    m = with_parsed_date(mapped_rows(sheets, rows, mapping), "date_cell", "date")
-    amount = parse_amount(F.col("amount_cell"))
+    m = with_parsed_date(mapped_rows(sheets, rows, mapping), "date_cell", "parsed_date")
+    # Filters on the reason read the generated columns; on plain ones Spark would parse each cell again for the filter.
+    parsed = F.inline(F.array(F.struct(F.col("parsed_date").alias("date"), parse_amount(F.col("amount_cell")).alias("amount"))))
+    m = m.select("*", parsed).drop("parsed_date")
     reason = (F.when(F.col("date_col").isNull(), "no_date_column")
               .when(F.col("amount_col").isNull(), "no_amount_column")
               .when(_is_blank(F.col("date_cell")), "missing_date")
               .when(F.col("date").isNull(), "bad_date")
               .when(_is_blank(F.col("amount_cell")), "missing_amount")
               .when(F.col("amount").isNull(), "bad_amount"))
-    return (m.withColumn("amount", amount)
-            .withColumn("reason", reason))
+    return m.withColumn("reason", reason)
 
 
 def to_ledger(classified: DataFrame, *more: Column) -> DataFrame:

@@ -125,3 +125,12 @@ def test_thousands_of_equal_charges_in_one_window(spark):
 def test_parameters_out_of_bounds_are_refused(wrong):
     with pytest.raises(ValueError, match="out of bounds"):
         lp.DuplicateParams(**wrong)
+
+
+def test_match_keys_are_built_once_for_all_steps_of_the_grouping(spark, capsys):
+    from ledgerlens.operators.greedy_groups import compare_rows
+    rows = lp.match_rows(spark.createDataFrame([("f", 1, dt.datetime(2024, 1, 1), Decimal(5), "corner cafe")], SCHEMA))
+    compared = compare_rows(rows, lp.FILE_SCOPE, None)
+    capsys.readouterr()
+    compared.rows.explain()
+    assert "regexp_replace" not in capsys.readouterr().out

@@ -73,3 +73,11 @@ def test_raw_map_keeps_first_of_repeated_headers(spark):
                         [("f", 0, 1, ["2024-01-01", "a", "b", "c"])])
     raw = st.raw_cells_map(sheets, rows).first()["raw"]
     assert raw == {"Date": "2024-01-01", "Memo": "a"}
+
+
+def test_ledger_parses_each_cell_once(spark, tiny_dir, capsys):
+    from ledgerlens.tables import statement_tables
+    _, sheets, rows = statement_tables(spark, tiny_dir)
+    capsys.readouterr()
+    st.ingest_statements(sheets, rows).explain()
+    assert capsys.readouterr().out.count("[eE][+-]?") == 1
